@@ -67,9 +67,9 @@ _AT_SQL = (
 )
 
 REPEAT_ADDRESS_CALLS_SQL = (
-    f"WITH at AS {_AT_SQL} SELECT a.address, count(*) AS n_calls, count_if(EXISTS (SELECT 1 FROM at b "
+    f"WITH ca AS {_AT_SQL} SELECT a.address, count(*) AS n_calls, count_if(EXISTS (SELECT 1 FROM ca b "
     f"WHERE b.address = a.address AND b.call_number <> a.call_number AND b.t BETWEEN a.t - INTERVAL 24 HOUR AND a.t)) "
-    f"AS n_repeat_24h FROM at a GROUP BY 1"
+    f"AS n_repeat_24h FROM ca a GROUP BY 1"
 )
 
 

@@ -13,6 +13,8 @@ store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -151,12 +153,18 @@ def start_watermarked_daily_counts(spark: SparkSession, landing: str, target: st
     state of closed days is released, so state stays bounded.
     """
     stream = read_call_stream(spark, landing, max_files_per_trigger)
-    rows = stream.select(parse_datetime("received_dttm").alias("received")).filter(F.col("received").isNotNull())
+    # Watermarks need an instant: the wall-clock receipt time is mapped to the
+    # instant with the same UTC reading, so day windows (aligned to UTC
+    # midnight) are exactly the wall-clock days, whatever the session zone.
+    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    received = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, parse_datetime("received_dttm")))
+    rows = stream.select(received.alias("received")).filter(F.col("received").isNotNull())
+    day = F.date_add(F.lit(_dt.date(1970, 1, 1)), F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
     counts = (
         rows.withWatermark("received", lateness)
         .groupBy(F.window("received", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.to_date(F.col("w.start")).alias("call_date"), "n_rows")
+        .select(day.alias("call_date"), "n_rows")
     )
     return (
         counts.writeStream.outputMode("append").format("parquet")
