@@ -7,16 +7,13 @@ calendar time parses; everything else (empty text, ``N/A``, unpadded fields,
 surrounding spaces, ISO text, ``02/30``, ``13:00:00 PM``) becomes null and
 never fails the job.
 
-The shape is checked with a regular expression and the fields are assembled
-with ``try_make_timestamp_ntz``, so the result is a ``timestamp_ntz`` that is
-never shifted by the session time zone and the whole expression stays inside
-whole-stage code generation.
+The shape is checked with a regular expression first; the result is a
+``timestamp_ntz`` that is never shifted by the session time zone, and the
+whole expression is built-in, so it stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,23 +39,28 @@ def parse_date(c: str | Column) -> Column:
     )
 
 
+def ntz_literal(text: str) -> Column:
+    """A ``timestamp_ntz`` constant from ``yyyy-MM-dd HH:mm:ss`` text (zone-free)."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def parse_datetime(c: str | Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss a`` text to ``timestamp_ntz``; else null.
 
-    ``12:xx AM`` is just after midnight and ``12:xx PM`` just after noon.
+    ``12:xx AM`` is just after midnight and ``12:xx PM`` just after noon. The
+    text is read by Spark's own parser with an explicit ``+0000`` offset, so
+    the instant's UTC reading is the wall-clock time whatever the session
+    zone, and that reading becomes the zone-free result.
     """
     c = _col(c)
-    month, day, year = _field(c, 1, 2), _field(c, 4, 2), _field(c, 7, 4)
-    hour12, minute, second = _field(c, 12, 2), _field(c, 15, 2), _field(c, 18, 2)
-    hour = (hour12 % 12) + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
-    ok = (
-        c.rlike(DATETIME_SHAPE)
-        & (year >= 1)
-        & hour12.between(1, 12)
-        & (minute < 60)
-        & (second < 60)
+    instant = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("MM/dd/yyyy hh:mm:ss a xx"))
+    return F.when(
+        c.rlike(DATETIME_SHAPE),
+        F.timestamp_add("SECOND", F.unix_seconds(instant), ntz_literal(_EPOCH)),
     )
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def call_year(call_date: str | Column = "call_date") -> Column:
@@ -72,9 +74,7 @@ def in_year(ts: str | Column, year: int) -> Column:
     A range (unlike ``year(ts) = y``) can be pushed into a Parquet scan.
     """
     ts = _col(ts)
-    lo = F.lit(_dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    hi = F.lit(_dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
-    return (ts >= lo) & (ts < hi)
+    return (ts >= ntz_literal(f"{year:04d}-01-01 00:00:00")) & (ts < ntz_literal(f"{year + 1:04d}-01-01 00:00:00"))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dispatchscope.functions.timestamps import parse_date, parse_datetime
+from dispatchscope.functions.timestamps import ntz_literal, parse_date, parse_datetime
 from dispatchscope.operators.typing import typed_calls
 from dispatchscope.operators.versions import merge_versions
 from dispatchscope.schema import CALLS_SCHEMA
@@ -156,7 +156,7 @@ def start_watermarked_daily_counts(spark: SparkSession, landing: str, target: st
     # Watermarks need an instant: the wall-clock receipt time is mapped to the
     # instant with the same UTC reading, so day windows (aligned to UTC
     # midnight) are exactly the wall-clock days, whatever the session zone.
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ntz_literal("1970-01-01 00:00:00")
     received = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, parse_datetime("received_dttm")))
     rows = stream.select(received.alias("received")).filter(F.col("received").isNotNull())
     day = F.date_add(F.lit(_dt.date(1970, 1, 1)), F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))

@@ -117,3 +117,14 @@ def test_header_names():
     assert normalize_name("Unit sequence in call dispatch") == "unit_sequence_in_call_dispatch"
     assert title_header("call_number") == "Call Number"
     assert normalize_name(title_header("zipcode_of_incident")) == "zipcode_of_incident"
+
+
+def test_in_year_does_not_shift_with_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([("01/01/2016 12:30:00 AM",), ("12/31/2015 11:30:00 PM",)], "s string")
+        got = [r[0] for r in df.select(in_year(parse_datetime("s"), 2016)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [True, False]
