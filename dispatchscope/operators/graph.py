@@ -38,6 +38,7 @@ def connected_components(
     sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     sym = sym.checkpoint(eager=True)
     labels = sym.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
+    total = None
     for _ in range(max_rounds):
         neighbour = sym.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), "label"
@@ -48,15 +49,13 @@ def connected_components(
             "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
         )
         jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
+        # Labels never increase, so the round changed nothing exactly when the
+        # sum of labels (as an exact decimal) did not drop.
+        new_total = jumped.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         labels = jumped
-        if changed == 0:
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return nodes.select(F.col(node).alias("node")).join(labels, "node", "left").select(
