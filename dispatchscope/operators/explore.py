@@ -87,47 +87,125 @@ def integer_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _INTEGER_TYPES)]
 
 
+def exact_quantiles(
+    long: DataFrame, quantiles: Sequence[float], accuracy: int = 100_000
+) -> DataFrame:
+    """Exact quantiles by linear interpolation at ``(n - 1) * q``, per ``col_name``.
+
+    ``long`` holds ``(col_name, v)`` with ``v`` a non-null double. No task
+    holds all values of a column: an approximate sketch (rank error at most
+    ``n / accuracy``) gives, per quantile, a bracket ``[lo, hi]`` certain to
+    contain the two ranks to interpolate; one pass counts the values below
+    each bracket, and only the values inside a bracket (about
+    ``4 n / accuracy`` of them) are counted per distinct value and ranked.
+    Columns with fewer than ``4 * accuracy`` values use their whole range as
+    the bracket. Returns ``(col_name, qi, value)`` with ``qi`` the index in
+    ``quantiles``.
+    """
+    delta = 2.0 / accuracy
+    probes = []
+    for q in quantiles:
+        probes += [max(0.0, q - delta), min(1.0, q + delta)]
+    stats = long.groupBy("col_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("v").alias("_min"),
+        F.max("v").alias("_max"),
+        F.percentile_approx("v", probes, accuracy).alias("_b"),
+    )
+    small = F.col("n") < 4 * accuracy
+    bounds = stats.select(
+        "col_name",
+        "n",
+        *[
+            c
+            for i in range(len(quantiles))
+            for c in (
+                F.when(small, F.col("_min")).otherwise(F.col("_b")[2 * i]).alias(f"lo{i}"),
+                F.when(small, F.col("_max")).otherwise(F.col("_b")[2 * i + 1]).alias(f"hi{i}"),
+            )
+        ],
+    )
+    # One row per column: its size is bounded by the number of columns.
+    tagged = long.join(F.broadcast(bounds), "col_name")
+    below = tagged.groupBy("col_name").agg(
+        *[F.count_if(F.col("v") < F.col(f"lo{i}")).alias(f"below{i}") for i in range(len(quantiles))]
+    )
+    inside = F.array(*[
+        F.when(F.col("v").between(F.col(f"lo{i}"), F.col(f"hi{i}")), F.lit(i)) for i in range(len(quantiles))
+    ])
+    slices = (
+        tagged.select("col_name", "v", F.explode(F.filter(inside, lambda x: x.isNotNull())).alias("qi"))
+        .groupBy("col_name", "qi", "v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy("col_name", "qi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = slices.withColumn("_end", F.sum("_c").over(w)).join(below, "col_name").join(
+        bounds.select("col_name", "n"), "col_name"
+    )
+    qlit = F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("qi") + 1)
+    below_q = F.element_at(F.array(*[F.col(f"below{i}") for i in range(len(quantiles))]), F.col("qi") + 1)
+    h = (F.col("n") - 1) * qlit
+    first = below_q + F.col("_end") - F.col("_c")
+    last = below_q + F.col("_end") - 1
+    r0, r1 = F.floor(h), F.ceil(h)
+    located = ranked.select(
+        "col_name",
+        "qi",
+        (h - r0).alias("_frac"),
+        F.when((first <= r0) & (r0 <= last), F.col("v")).alias("_v0"),
+        F.when((first <= r1) & (r1 <= last), F.col("v")).alias("_v1"),
+    )
+    picked = located.groupBy("col_name", "qi").agg(
+        F.max("_v0").alias("_v0"), F.max("_v1").alias("_v1"), F.first("_frac").alias("_frac")
+    )
+    return picked.select(
+        "col_name", "qi", (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("value")
+    )
+
+
 def numeric_profile(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per integer column.
 
-    One aggregation computes every statistic of every column; the result is
-    reshaped to one row per column with ``inline``. With ``exact`` the
-    quartiles interpolate linearly at ``(n - 1) * q`` (``percentile``, whose
-    state is a value-to-count map per column, merged map-side); otherwise
-    ``percentile_approx`` with a fixed-size sketch is used.
+    The table is unpivoted to ``(col_name, v)`` once; one aggregation gives
+    count, mean, std, min and max per column. With ``exact`` the quartiles
+    interpolate linearly at ``(n - 1) * q`` via ``exact_quantiles``, which
+    never gathers a column's values in one task; otherwise
+    ``percentile_approx`` sketches of fixed size give them.
     """
     cols = list(cols) if cols is not None else integer_columns(df)
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        q = (
-            F.percentile(x, [0.25, 0.5, 0.75])
-            if exact
-            else F.percentile_approx(x, [0.25, 0.5, 0.75], 10000).cast("array<double>")
+    spark = df.sparkSession
+    long = df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("col_name"), F.col(f"`{c}`").cast("double").alias("v")) for c in cols
+        ])).alias("p")
+    ).select("p.col_name", "p.v")
+    values = long.filter(F.col("v").isNotNull())
+    basic = long.groupBy("col_name").agg(
+        F.count("v").alias("n"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        *([] if exact else [F.percentile_approx("v", [0.25, 0.5, 0.75], 10000).cast("array<double>").alias("_q")]),
+    )
+    if exact:
+        q = exact_quantiles(values, [0.25, 0.5, 0.75]).groupBy("col_name").agg(
+            F.map_from_entries(F.collect_list(F.struct("qi", "value"))).alias("_m")
         )
-        n = F.count(x)
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("col_name"),
-                n.alias("n"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"),
-                q.alias("q"),
-                F.max(x).alias("max"),
-            ).alias(c)
+        basic = basic.join(q, "col_name", "left").withColumn(
+            "_q", F.array(*[F.col("_m")[i] for i in range(3)])
         )
-    wide = df.agg(*aggs)
-    long = wide.select(F.inline(F.array(*[F.col(f"`{c}`") for c in cols])))
-    return long.select(
+    names = spark.createDataFrame([(c,) for c in cols], "col_name string")
+    out = names.join(basic, "col_name", "left")
+    return out.select(
         "col_name",
-        "n",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
+        F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p75"),
         "max",
     )
 

@@ -163,6 +163,33 @@ def run_numeric_profile(spark: SparkSession, root: str) -> DataFrame:
     return numeric_profile(year_extract(read_calls(spark, root), read_incidents(spark, root)))
 
 
+_PROFILE_CALL_COLUMNS = ["call_number", "incident_number", "zipcode_of_incident", "final_priority",
+                         "number_of_alarms", "unit_sequence"]
+_PROFILE_REPORT_COLUMNS = {
+    "exposure_number": "exposure_number", "call_number": "incident_call_number",
+    "suppression_units": "suppression_units", "suppression_personnel": "suppression_personnel",
+    "ems_units": "ems_units", "ems_personnel": "ems_personnel", "other_units": "other_units",
+    "other_personnel": "other_personnel", "estimated_property_loss": "estimated_property_loss",
+    "estimated_contents_loss": "estimated_contents_loss", "fire_fatalities": "fire_fatalities",
+    "fire_injuries": "fire_injuries", "civilian_fatalities": "civilian_fatalities",
+    "civilian_injuries": "civilian_injuries", "number_of_alarms": "incident_number_of_alarms",
+}
+
+NUMERIC_PROFILE_SQL = (
+    "WITH y AS (SELECT "
+    + ", ".join([f"CAST(c.{x} AS DOUBLE) AS {x}" for x in _PROFILE_CALL_COLUMNS]
+                + [f"CAST(f.{a} AS DOUBLE) AS {b}" for a, b in _PROFILE_REPORT_COLUMNS.items()])
+    + f" FROM service_calls c JOIN fire_incidents f ON c.incident_number = f.incident_number "
+    f"WHERE year({date_sql('c.call_date')}) = 2016), "
+    "l AS (FROM y UNPIVOT INCLUDE NULLS (v FOR col_name IN ("
+    + ", ".join(_PROFILE_CALL_COLUMNS + list(_PROFILE_REPORT_COLUMNS.values()))
+    + "))) "
+    "SELECT col_name, count(v) AS n, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, "
+    "min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, "
+    "max(v) AS max FROM l GROUP BY col_name"
+)
+
+
 def run_numeric_profile_approx(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of every integer column of the calls, approximate quartiles."""
     return numeric_profile(read_calls(spark, root), exact=False)

@@ -52,3 +52,20 @@ def test_numeric_profile_example(spark):
     assert abs(r.std - 4.082483) < 1e-6 and (r.p25, r.p50, r.p75) == (1.75, 2.5, 4.75)
     empty = joined.numeric_profile(spark.createDataFrame([(None,)], "x int")).first()
     assert empty.n == 0 and empty.mean is None and empty.std is None and empty.p50 is None
+
+
+def test_exact_quantiles_match_numpy_with_narrow_brackets(spark):
+    import numpy as np
+
+    from dispatchscope.operators.explore import exact_quantiles
+
+    rnd = np.random.default_rng(5)
+    values = {"a": rnd.integers(0, 1000, 5000).astype(float), "b": rnd.normal(0, 1, 3001), "c": np.array([7.0])}
+    rows = [(k, float(v)) for k, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "col_name string, v double")
+    qs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    # A small accuracy forces real brackets (not whole columns) for a and b.
+    got = {(r.col_name, r.qi): r.value for r in exact_quantiles(df, qs, accuracy=200).collect()}
+    for k, vs in values.items():
+        for i, q in enumerate(qs):
+            assert abs(got[(k, i)] - float(np.quantile(vs, q))) < 1e-9
