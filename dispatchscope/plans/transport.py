@@ -54,7 +54,8 @@ def medical_call_examples(calls: DataFrame) -> DataFrame:
     )
 
 
-def transport_pipeline(reg_param: float = 0.01) -> Pipeline:
+def feature_pipeline() -> Pipeline:
+    """Categorical features: string indexing with a bucket for unseen values, one-hot encoding."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORICAL
@@ -62,8 +63,11 @@ def transport_pipeline(reg_param: float = 0.01) -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[*indexers, encoder, assembler])
+
+
+def _classifier(reg_param: float) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
 
 
 def _fillna(df: DataFrame) -> DataFrame:
@@ -78,12 +82,13 @@ def _log_loss(predictions: DataFrame) -> float:
 
 def choose_reg_param(train: DataFrame, last_train_year: int, grid=(0.001, 0.01, 0.1, 1.0)) -> float:
     """Pick the regularization with the lowest log loss on the last training
-    year, fitted on the years before it (a time-ordered validation split)."""
+    year, fitted on the years before it (a time-ordered validation split).
+    ``train`` already holds the feature vectors."""
     fit_part = train.filter(F.col("call_year") < last_train_year)
     check_part = train.filter(F.col("call_year") >= last_train_year)
     if fit_part.isEmpty() or check_part.isEmpty():
         return grid[len(grid) // 2]
-    scores = {reg: _log_loss(transport_pipeline(reg).fit(fit_part).transform(check_part)) for reg in grid}
+    scores = {reg: _log_loss(_classifier(reg).fit(fit_part).transform(check_part)) for reg in grid}
     return min(scores, key=scores.get)
 
 
@@ -91,15 +96,18 @@ def transport_need_predictions(calls: DataFrame) -> DataFrame:
     """Held-out predictions: for each medical call of the last call year, the
     predicted probability of a transport, the 0/1 prediction and the outcome.
 
-    The model is trained on all earlier years, with its regularization chosen
-    on the year before the held-out one.
+    Features are fitted on the earlier years only; the classifier is trained
+    on all earlier years, with its regularization chosen on the year before
+    the held-out one.
     """
-    examples = _fillna(medical_call_examples(calls)).persist()
+    examples = _fillna(medical_call_examples(calls))
     last_year = examples.select(F.max("call_year")).first()[0]
     train = examples.filter(F.col("call_year") < last_year)
     test = examples.filter(F.col("call_year") >= last_year)
-    reg = choose_reg_param(train, last_year - 1)
-    scored = transport_pipeline(reg).fit(train).transform(test)
+    features = feature_pipeline().fit(train)
+    train_x = features.transform(train).select("call_number", "call_year", "label", "features").persist()
+    reg = choose_reg_param(train_x, last_year - 1)
+    scored = _classifier(reg).fit(train_x).transform(features.transform(test))
     return scored.select(
         "call_number",
         "call_year",

@@ -56,7 +56,7 @@ def read_changelog(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame
 
 
 def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                 max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Type arriving call rows (ten parsed timestamps, call year) and append
     them to the Parquet table ``target``; each row lands exactly once."""
     typed = typed_calls(read_call_stream(spark, landing, max_files_per_trigger))
@@ -70,7 +70,7 @@ def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str
 
 
 def start_dedupe(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                 max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Append each row id's first arrival to ``target``; later copies, before
     or after a restart, are dropped using the row ids kept in state."""
     stream = read_call_stream(spark, landing, max_files_per_trigger)
@@ -85,7 +85,7 @@ def start_dedupe(spark: SparkSession, landing: str, target: str, checkpoint: str
 
 
 def start_daily_type_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                            max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                            max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Running rows per (call date, call type), however late rows arrive.
 
     No watermark: every group stays open, and its state is one count. Each
@@ -113,7 +113,7 @@ def read_daily_type_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_sliding_hour_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                              max_files_per_trigger: int | None = 1, length: str = "60 minutes",
+                              max_files_per_trigger: int | None = 1000, length: str = "60 minutes",
                               slide: str = "15 minutes") -> StreamingQuery:
     """Distinct dispatches per neighborhood in sliding windows of the receipt time.
 
@@ -145,7 +145,7 @@ def read_sliding_hour_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_watermarked_daily_counts(spark: SparkSession, landing: str, target: str, checkpoint: str,
                                    lateness: str = "2 days",
-                                   max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                                   max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Per-day rows by receipt time, each day emitted once when it closes.
 
     A day closes when the watermark (latest receipt time seen minus
@@ -181,7 +181,7 @@ def init_versioned_table(snapshot: DataFrame, table: str) -> None:
 
 
 def start_refresh_upserts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                          max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Upsert each micro-batch of refreshed call versions into ``table``.
 
     A batch is written to ``table/changes/batch_id=N`` (a replay overwrites

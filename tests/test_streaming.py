@@ -28,9 +28,9 @@ def test_ingest_survives_restart_without_loss_or_repeat(spark, odd, scratch):
     landing, chk, table = f"{scratch}/in", f"{scratch}/chk", f"{scratch}/table"
     for land in _land_in_two(calls, landing):
         land()
-        jobs.run_to_completion(jobs.start_ingest(spark, landing, table, chk))
+        jobs.run_to_completion(jobs.start_ingest(spark, landing, table, chk, max_files_per_trigger=1))
     # A restart with nothing new adds nothing.
-    jobs.run_to_completion(jobs.start_ingest(spark, landing, table, chk))
+    jobs.run_to_completion(jobs.start_ingest(spark, landing, table, chk, max_files_per_trigger=1))
     _same_rows(spark.read.parquet(table), typed_calls(calls))
 
 
@@ -39,7 +39,7 @@ def test_dedupe_remembers_across_restart(spark, odd, scratch):
     landing, chk, table = f"{scratch}/in", f"{scratch}/chk", f"{scratch}/table"
     for land in _land_in_two(calls, landing):
         land()
-        jobs.run_to_completion(jobs.start_dedupe(spark, landing, table, chk))
+        jobs.run_to_completion(jobs.start_dedupe(spark, landing, table, chk, max_files_per_trigger=1))
     _same_rows(spark.read.parquet(table), quality.dedupe_rows(calls))
 
 
@@ -48,7 +48,7 @@ def test_running_counts_equal_batch_counts(spark, odd, scratch):
     landing, chk, sink = f"{scratch}/in", f"{scratch}/chk", f"{scratch}/sink"
     for land in _land_in_two(calls, landing):
         land()
-        jobs.run_to_completion(jobs.start_daily_type_counts(spark, landing, sink, chk))
+        jobs.run_to_completion(jobs.start_daily_type_counts(spark, landing, sink, chk, max_files_per_trigger=1))
     from dispatchscope.functions.timestamps import parse_date
 
     batch = (calls.select(F.to_date(parse_date("call_date")).alias("call_date"), "call_type")
@@ -61,7 +61,7 @@ def test_sliding_windows_equal_batch_windows(spark, odd, scratch):
     landing, chk, sink = f"{scratch}/in", f"{scratch}/chk", f"{scratch}/sink"
     for land in _land_in_two(calls, landing):
         land()
-        jobs.run_to_completion(jobs.start_sliding_hour_counts(spark, landing, sink, chk))
+        jobs.run_to_completion(jobs.start_sliding_hour_counts(spark, landing, sink, chk, max_files_per_trigger=1))
     from dispatchscope.functions.timestamps import parse_datetime
 
     rows = calls.select("row_id", "neighborhood", parse_datetime("received_dttm").alias("t")).filter(
@@ -80,12 +80,12 @@ def test_refresh_upserts_equal_batch_merge_and_replay_is_harmless(spark, odd, sc
     jobs.init_versioned_table(calls, table)
     for land in _land_in_two(refresh, landing):
         land()
-        jobs.run_to_completion(jobs.start_refresh_upserts(spark, landing, table, chk))
+        jobs.run_to_completion(jobs.start_refresh_upserts(spark, landing, table, chk, max_files_per_trigger=1))
     want = merge_versions(calls, refresh)
     _same_rows(jobs.read_versioned_table(spark, table), want)
     # Replaying every batch into a second checkpoint adds copies of the same
     # versions; the current table is unchanged.
-    jobs.run_to_completion(jobs.start_refresh_upserts(spark, landing, table, f"{scratch}/chk2"))
+    jobs.run_to_completion(jobs.start_refresh_upserts(spark, landing, table, f"{scratch}/chk2", max_files_per_trigger=1))
     _same_rows(jobs.read_versioned_table(spark, table), want)
     jobs.compact_versioned_table(spark, table, f"{scratch}/compacted")
     _same_rows(jobs.read_versioned_table(spark, f"{scratch}/compacted"), want)
