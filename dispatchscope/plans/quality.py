@@ -172,23 +172,39 @@ class QuarantineResult:
     n_quarantined: int
 
 
-def quarantine_calls(calls: DataFrame, clean_path: str, quarantine_path: str) -> QuarantineResult:
-    """Write valid rows to ``clean_path`` and failing rows' id, load time and
-    reason to ``quarantine_path``; report both counts."""
+def quarantine_calls(calls: DataFrame, path: str) -> QuarantineResult:
+    """Validate every row once and write, in a single pass over the input,
+    valid rows to ``path/status=clean`` and failing rows, whole and with
+    their reason, to ``path/status=quarantine``; report both counts.
+
+    Both tables are partitions of one write, so the input is scanned and its
+    date texts parsed once; each partition folder reads as its own table.
+    """
     spark = calls.sparkSession
     checked = call_rejection_reason(calls)
-    write_parquet(checked.filter(F.col("reason").isNull()).drop("reason"), clean_path)
-    write_parquet(checked.filter(F.col("reason").isNotNull()).select("row_id", "data_loaded_at", "reason"),
-                  quarantine_path)
-    n_valid = spark.read.parquet(clean_path).count()
-    n_bad = spark.read.parquet(quarantine_path).count()
-    return QuarantineResult(clean_path, quarantine_path, n_valid, n_bad)
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    out = checked.withColumn("status", status)
+    write_parquet(out, path, partition_by=["status"])
+    clean_path, bad_path = f"{path}/status=clean", f"{path}/status=quarantine"
+    n_valid = n_bad = 0
+    for status, n in spark.read.parquet(path).groupBy("status").count().collect():
+        n_valid, n_bad = (n, n_bad) if status == "clean" else (n_valid, n)
+    return QuarantineResult(clean_path, bad_path, n_valid, n_bad)
+
+
+def read_clean(spark: SparkSession, result: QuarantineResult) -> DataFrame:
+    """The valid rows, with the calls export's columns."""
+    return spark.read.parquet(result.clean_path).drop("reason")
+
+
+def read_quarantine(spark: SparkSession, result: QuarantineResult) -> DataFrame:
+    """The failing rows: row id, load time and the first failed rule."""
+    return spark.read.parquet(result.quarantine_path).select("row_id", "data_loaded_at", "reason")
 
 
 def run_quarantine_invalid_calls(spark: SparkSession, root: str) -> DataFrame:
-    base = new_run_dir(spark, "quarantine")
-    result = quarantine_calls(read_calls(spark, root), f"{base}/clean", f"{base}/quarantine")
-    return spark.read.parquet(result.quarantine_path)
+    result = quarantine_calls(read_calls(spark, root), new_run_dir(spark, "quarantine"))
+    return read_quarantine(spark, result)
 
 
 QUARANTINE_INVALID_CALLS_SQL = (

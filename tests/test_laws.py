@@ -102,10 +102,15 @@ def test_dedupe_latest_and_merge_are_idempotent(spark, sf001, scratch):
 
 def test_quarantine_splits_every_row(spark, sf001, scratch):
     c = read_calls(spark, sf001)
-    res = quality.quarantine_calls(c, f"{scratch}/clean", f"{scratch}/bad")
+    res = quality.quarantine_calls(c, f"{scratch}/checked")
     assert res.n_valid + res.n_quarantined == c.count()
-    reasons = {r.reason for r in spark.read.parquet(res.quarantine_path).select("reason").distinct().collect()}
-    assert reasons <= set(quality.CALL_RULES)
+    clean = quality.read_clean(spark, res)
+    assert clean.columns == c.columns and clean.count() == res.n_valid
+    bad = quality.read_quarantine(spark, res)
+    assert bad.count() == res.n_quarantined
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= set(quality.CALL_RULES)
+    assert clean.unionByName(c.join(bad.select("row_id", "data_loaded_at"), ["row_id", "data_loaded_at"], "left_semi")
+                             ).exceptAll(c).count() == 0
 
 
 def test_timestamp_audit_adds_up(spark, sf001):
