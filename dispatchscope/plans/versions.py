@@ -42,7 +42,8 @@ def change_log(snapshot: DataFrame, refresh: DataFrame) -> DataFrame:
     cols = [c for c in snapshot.columns if c not in VERSION_COLUMNS]
     both = snapshot.select(*snapshot.columns, F.lit(0).alias("_src")).unionByName(
         refresh.select(*snapshot.columns, F.lit(1).alias("_src"))
-    )
+    ).repartition("row_id")
+    # Hash partitioning by row id serves both windows below with one shuffle.
     per_time = Window.partitionBy("row_id", "data_as_of").orderBy(F.col("_src").desc())
     versions = both.withColumn("_rn", F.row_number().over(per_time)).filter(F.col("_rn") == 1).drop("_rn")
     packed = F.struct(*[F.col(c).cast("string").alias(c) for c in cols])
