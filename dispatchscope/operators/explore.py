@@ -87,8 +87,23 @@ def integer_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _INTEGER_TYPES)]
 
 
+def quantile_bracket_aggs(quantiles: Sequence[float], accuracy: int = 100_000) -> list:
+    """Aggregates ``exact_quantiles`` needs per column (``n``, ``_min``, ``_max``,
+    ``_b``), to be computed in an aggregation the caller runs anyway."""
+    delta = 2.0 / accuracy
+    probes = []
+    for q in quantiles:
+        probes += [max(0.0, q - delta), min(1.0, q + delta)]
+    return [
+        F.count("v").alias("n"),
+        F.min("v").alias("_min"),
+        F.max("v").alias("_max"),
+        F.percentile_approx("v", probes, accuracy).alias("_b"),
+    ]
+
+
 def exact_quantiles(
-    long: DataFrame, quantiles: Sequence[float], accuracy: int = 100_000
+    long: DataFrame, quantiles: Sequence[float], accuracy: int = 100_000, stats: DataFrame | None = None
 ) -> DataFrame:
     """Exact quantiles by linear interpolation at ``(n - 1) * q``, per ``col_name``.
 
@@ -99,19 +114,13 @@ def exact_quantiles(
     each bracket, and only the values inside a bracket (about
     ``4 n / accuracy`` of them) are counted per distinct value and ranked.
     Columns with fewer than ``4 * accuracy`` values use their whole range as
-    the bracket. Returns ``(col_name, qi, value)`` with ``qi`` the index in
-    ``quantiles``.
+    the bracket. ``stats`` may hold the per-column aggregates of
+    ``quantile_bracket_aggs`` when the caller computes them already. Returns
+    ``(col_name, qi, value)`` with ``qi`` the index in ``quantiles``.
     """
-    delta = 2.0 / accuracy
-    probes = []
-    for q in quantiles:
-        probes += [max(0.0, q - delta), min(1.0, q + delta)]
-    stats = long.groupBy("col_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("_min"),
-        F.max("v").alias("_max"),
-        F.percentile_approx("v", probes, accuracy).alias("_b"),
-    )
+    if stats is None:
+        stats = long.groupBy("col_name").agg(*quantile_bracket_aggs(quantiles, accuracy))
+    stats = stats.filter(F.col("n") > 0)
     small = F.col("n") < 4 * accuracy
     bounds = stats.select(
         "col_name",
@@ -180,16 +189,22 @@ def numeric_profile(df: DataFrame, cols: Sequence[str] | None = None, exact: boo
         ])).alias("p")
     ).select("p.col_name", "p.v")
     values = long.filter(F.col("v").isNotNull())
+    quartiles = [0.25, 0.5, 0.75]
+    extra = (
+        quantile_bracket_aggs(quartiles)[1:]
+        if exact
+        else [F.percentile_approx("v", quartiles, 10000).cast("array<double>").alias("_q")]
+    )
     basic = long.groupBy("col_name").agg(
         F.count("v").alias("n"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-        *([] if exact else [F.percentile_approx("v", [0.25, 0.5, 0.75], 10000).cast("array<double>").alias("_q")]),
+        *extra,
     )
     if exact:
-        q = exact_quantiles(values, [0.25, 0.5, 0.75]).groupBy("col_name").agg(
+        q = exact_quantiles(values, quartiles, stats=basic).groupBy("col_name").agg(
             F.map_from_entries(F.collect_list(F.struct("qi", "value"))).alias("_m")
         )
         basic = basic.join(q, "col_name", "left").withColumn(
