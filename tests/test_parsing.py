@@ -96,11 +96,13 @@ def test_minutes_between(spark):
 
 
 def test_normalize_address(spark):
+    # Addresses made up for the test.
     got = _one(spark, ["  2300  block of Alder\tSt ", "A ST \\ B AVE", None, "   "], normalize_address)
     assert got == ["2300 BLOCK OF ALDER ST", "A ST \\ B AVE", None, ""]
 
 
 def test_situation_code(spark):
+    # Situation texts made up for the test, in the older and newer spelling styles.
     values = [
         "S745 - Alarm activation, no fire, unintentional",
         "745 alarm activation, no fire, unintentional",
