@@ -23,18 +23,25 @@ def previous_in_order(
     prev_ts: str = "prev_ts",
     prev_tiebreak: str = "prev_tiebreak",
     bucket_unit: str = "hour",
+    same_ts_count: str | None = None,
 ) -> DataFrame:
     """Add the preceding row's ``ts`` and ``tiebreak`` within each key, in
     ``(ts, tiebreak)`` order; null for the first row of a key.
 
     Rows with null ``ts`` must be removed beforehand. Equal to
     ``lag(struct(ts, tiebreak)) over (partition by keys order by ts, tiebreak)``.
+    With ``same_ts_count`` also adds the number of the key's rows with the
+    same ``ts``; equal times share a bucket, so it costs no extra shuffle.
     """
     bucket = F.date_trunc(bucket_unit, F.col(ts))
     packed = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"))
     staged = df.withColumn("_bucket", bucket).withColumn("_packed", packed)
     within = Window.partitionBy(*keys, "_bucket").orderBy(ts, tiebreak)
     staged = staged.withColumn("_prev", F.lag("_packed").over(within))
+    if same_ts_count:
+        staged = staged.withColumn(
+            same_ts_count, F.count(F.lit(1)).over(Window.partitionBy(*keys, "_bucket", ts))
+        )
     last = staged.groupBy(*keys, "_bucket").agg(F.max("_packed").alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = last.withColumn("_carry", F.max("_last").over(earlier)).drop("_last")

@@ -40,20 +40,17 @@ def repeat_address_calls(calls: DataFrame, window_hours: int = 24) -> DataFrame:
     """
     at = calls_at_addresses(calls)
     timed = at.filter(F.col("t").isNotNull())
-    prev = previous_in_order(timed, ["address"], "t", "call_number")
-    ties = timed.groupBy("address", "t").agg(F.count(F.lit(1)).alias("_same"))
-    flagged = prev.join(ties, ["address", "t"]).select(
+    prev = previous_in_order(timed, ["address"], "t", "call_number", same_ts_count="_same")
+    flagged = prev.select(
         "address",
-        "call_number",
         (
             (F.col("_same") > 1)
             | (F.col("prev_ts") >= F.col("t") - F.make_dt_interval(hours=F.lit(window_hours)))
         ).alias("repeat"),
     )
-    repeats = flagged.groupBy("address").agg(F.count_if("repeat").alias("n_repeat_24h"))
-    totals = at.groupBy("address").agg(F.count(F.lit(1)).alias("n_calls"))
-    return totals.join(repeats, "address", "left").select(
-        "address", "n_calls", F.coalesce(F.col("n_repeat_24h"), F.lit(0)).cast("bigint").alias("n_repeat_24h")
+    untimed = at.filter(F.col("t").isNull()).select("address", F.lit(False).alias("repeat"))
+    return flagged.unionByName(untimed).groupBy("address").agg(
+        F.count(F.lit(1)).alias("n_calls"), F.count_if("repeat").alias("n_repeat_24h")
     )
 
 
