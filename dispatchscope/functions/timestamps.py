@@ -7,7 +7,7 @@ calendar time parses; everything else (empty text, ``N/A``, unpadded fields,
 surrounding spaces, ISO text, ``02/30``, ``13:00:00 PM``) becomes null and
 never fails the job.
 
-The shape is checked with a regular expression first; the result is a
+The shape is checked before parsing; the result is a
 ``timestamp_ntz`` that is never shifted by the session time zone, and the
 whole expression is built-in, so it stays inside whole-stage code generation.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-DATETIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
 
 
 def _col(c: str | Column) -> Column:
@@ -51,16 +50,16 @@ def parse_datetime(c: str | Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss a`` text to ``timestamp_ntz``; else null.
 
     ``12:xx AM`` is just after midnight and ``12:xx PM`` just after noon. The
-    text is read by Spark's own parser with an explicit ``+0000`` offset, so
-    the instant's UTC reading is the wall-clock time whatever the session
-    zone, and that reading becomes the zone-free result.
+    text must be exactly 22 characters ending in upper-case ``AM`` or ``PM``;
+    Spark's parser then enforces the fixed-width digit fields, separators and
+    a real calendar time. It reads the text with an explicit ``+0000``
+    offset, so the instant's UTC reading is the wall-clock time whatever the
+    session zone, and that reading becomes the zone-free result.
     """
     c = _col(c)
     instant = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("MM/dd/yyyy hh:mm:ss a xx"))
-    return F.when(
-        c.rlike(DATETIME_SHAPE),
-        F.timestamp_add("SECOND", F.unix_seconds(instant), ntz_literal(_EPOCH)),
-    )
+    shape = (F.length(c) == 22) & F.substring(c, 21, 2).isin("AM", "PM")
+    return F.when(shape, F.timestamp_add("SECOND", F.unix_seconds(instant), ntz_literal(_EPOCH)))
 
 
 def call_year(call_date: str | Column = "call_date") -> Column:

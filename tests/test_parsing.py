@@ -46,6 +46,14 @@ DATETIME_CASES = [
     ("2016-01-02 10:00:00", None),
     ("01/02/2016 10:00:00", None),
     ("01/02/2016 10:00:00 am", None),
+    ("01/02/2016 1:00:00 AM", None),
+    ("01/02/2016  1:00:00 AM", None),
+    ("01/02/+016 10:00:00 AM", None),
+    ("01-02-2016 10:00:00 AM", None),
+    ("0a/02/2016 10:00:00 AM", None),
+    ("01/02/2016T10:00:00 AM", None),
+    ("01/02/2016 10:00:00  AM", None),
+    ("12/31/9999 11:59:59 PM", dt.datetime(9999, 12, 31, 23, 59, 59)),
     ("", None),
     ("N/A", None),
     (None, None),
