@@ -10,9 +10,10 @@ from dispatchscope.schema import TABLE_CALLS, TABLE_INCIDENTS, TABLE_REFRESH
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet``; later projections and filters prune the scan.
 
-    A table smaller than one input split per core (for instance one file with
-    a single row group) would be scanned, parsed and pre-aggregated by a
-    single task; such a table is spread round-robin over the cores. Column
+    A table in fewer files than cores and smaller than one input split per
+    core (for instance one file with a single row group) would be scanned,
+    parsed and pre-aggregated by a few tasks; such a table is spread
+    round-robin over the cores. Column
     pruning and filters still reach the scan, since Catalyst pushes them
     below the repartition. Tables of at least one split per core, which is
     every table at production scale, are returned as scanned.
@@ -28,16 +29,17 @@ def _bytes(spark: SparkSession, key: str, default: int) -> int:
 
 
 def spread_if_undersplit(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its estimated size
-    is below one ``spark.sql.files.maxPartitionBytes`` split per core but at
-    least ``spark.sql.files.openCostInBytes`` (smaller tables are cheaper to
-    scan in one task than to shuffle)."""
+    """Round-robin ``df`` over the default parallelism when it is stored in
+    fewer files than cores and its size is below one
+    ``spark.sql.files.maxPartitionBytes`` split per core, but at least
+    ``spark.sql.files.openCostInBytes`` (smaller tables are cheaper to scan in
+    one task than to shuffle). Files are listed only for such small tables."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split = _bytes(spark, "spark.sql.files.maxPartitionBytes", 128 << 20)
     open_cost = _bytes(spark, "spark.sql.files.openCostInBytes", 4 << 20)
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if cores > 1 and open_cost <= size < split * cores:
+    if cores > 1 and open_cost <= size < split * cores and len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
