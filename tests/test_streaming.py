@@ -89,3 +89,30 @@ def test_refresh_upserts_equal_batch_merge_and_replay_is_harmless(spark, odd, sc
     _same_rows(jobs.read_versioned_table(spark, table), want)
     jobs.compact_versioned_table(spark, table, f"{scratch}/compacted")
     _same_rows(jobs.read_versioned_table(spark, f"{scratch}/compacted"), want)
+
+
+def test_watermarked_days_close_once_and_drop_rows_later_than_allowed(spark, scratch):
+    from dispatchscope.schema import CALLS_SCHEMA
+
+    def rows(stamps, tag):
+        # Call rows made up for the test: only the receipt text and ids matter.
+        out = []
+        for i, s in enumerate(stamps):
+            r = {f.name: None for f in CALLS_SCHEMA.fields}
+            r.update(call_number=i, row_id=f"{tag}-{i}", received_dttm=s)
+            out.append(r)
+        return spark.createDataFrame(out, CALLS_SCHEMA)
+
+    landing, chk, target = f"{scratch}/in", f"{scratch}/chk", f"{scratch}/days"
+    first = ["01/01/2016 10:00:00 AM", "01/01/2016 11:00:00 PM", "01/02/2016 09:00:00 AM",
+             "01/03/2016 09:00:00 AM", "01/05/2016 06:00:00 PM"]
+    rows(first, "a").coalesce(1).write.mode("append").parquet(landing)
+    jobs.run_to_completion(jobs.start_watermarked_daily_counts(spark, landing, target, chk, lateness="2 days"))
+    # The 1 January row arrives after the watermark (5 January 18:00 minus two days) passed that day.
+    second = ["01/01/2016 08:00:00 PM", "01/06/2016 01:00:00 AM", "01/09/2016 12:00:00 PM"]
+    rows(second, "b").coalesce(1).write.mode("append").parquet(landing)
+    jobs.run_to_completion(jobs.start_watermarked_daily_counts(spark, landing, target, chk, lateness="2 days"))
+    jobs.run_to_completion(jobs.start_watermarked_daily_counts(spark, landing, target, chk, lateness="2 days"))
+    got = sorted((r.call_date.isoformat(), r.n_rows) for r in spark.read.parquet(target).collect())
+    # Days before 7 January 12:00 (9 January 12:00 minus two days) are closed; 1 January keeps 2 rows.
+    assert got == [("2016-01-01", 2), ("2016-01-02", 1), ("2016-01-03", 1), ("2016-01-05", 1), ("2016-01-06", 1)]
