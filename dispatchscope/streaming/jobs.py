@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -204,7 +205,8 @@ def read_versioned_table(spark: SparkSession, table: str) -> DataFrame:
     base = spark.read.parquet(f"{table}/base")
     try:
         changes = spark.read.schema(CALLS_SCHEMA).parquet(f"{table}/changes")
-    except Exception:
+    except AnalysisException:
+        # No micro-batch has been applied yet.
         return base
     return merge_versions(base, changes.select(*base.columns))
 
