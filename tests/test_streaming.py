@@ -13,8 +13,10 @@ from tests.compare import assert_same
 
 
 def _land_in_two(df, landing):
-    ids = df.withColumn("_h", F.abs(F.xxhash64("row_id", "data_loaded_at")) % 2)
-    first, second = ids.filter("_h = 0").drop("_h"), ids.filter("_h = 1").drop("_h")
+    # Rows land in two phases, split at the median load time; every row lands once.
+    split = df.agg(F.percentile_approx("data_loaded_at", 0.5)).first()[0]
+    first = df.filter(F.col("data_loaded_at") < F.lit(split))
+    second = df.filter(F.col("data_loaded_at") >= F.lit(split))
     yield lambda: first.repartition(3).write.mode("append").parquet(landing)
     yield lambda: second.repartition(3).write.mode("append").parquet(landing)
 
