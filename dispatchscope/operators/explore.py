@@ -110,9 +110,9 @@ def exact_quantiles(
     ``long`` holds ``(col_name, v)`` with ``v`` a non-null double. No task
     holds all values of a column: an approximate sketch (rank error at most
     ``n / accuracy``) gives, per quantile, a bracket ``[lo, hi]`` certain to
-    contain the two ranks to interpolate; one pass counts the values below
-    each bracket, and only the values inside a bracket (about
-    ``4 n / accuracy`` of them) are counted per distinct value and ranked.
+    contain the two ranks to interpolate; one more pass counts the values
+    below each bracket and, per distinct value, those inside it (about
+    ``4 n / accuracy`` of them), which are then ranked.
     Columns with fewer than ``4 * accuracy`` values use their whole range as
     the bracket. ``stats`` may hold the per-column aggregates of
     ``quantile_bracket_aggs`` when the caller computes them already. Returns
@@ -136,26 +136,29 @@ def exact_quantiles(
     )
     # One row per column: its size is bounded by the number of columns.
     tagged = long.join(F.broadcast(bounds), "col_name")
-    below = tagged.groupBy("col_name").agg(
-        *[F.count_if(F.col("v") < F.col(f"lo{i}")).alias(f"below{i}") for i in range(len(quantiles))]
-    )
-    inside = F.array(*[
-        F.when(F.col("v").between(F.col(f"lo{i}"), F.col(f"hi{i}")), F.lit(i)) for i in range(len(quantiles))
+    # Per quantile a value is below its bracket (kept as a null marker, so the
+    # count below becomes one row), inside it (kept), or above it (dropped).
+    marks = F.array(*[
+        F.when(F.col("v") < F.col(f"lo{i}"), F.struct(F.lit(i).alias("qi"), F.lit(None).cast("double").alias("v")))
+        .when(F.col("v") <= F.col(f"hi{i}"), F.struct(F.lit(i).alias("qi"), F.col("v").alias("v")))
+        for i in range(len(quantiles))
     ])
     slices = (
-        tagged.select("col_name", "v", F.explode(F.filter(inside, lambda x: x.isNotNull())).alias("qi"))
-        .groupBy("col_name", "qi", "v")
+        tagged.select("col_name", "n", F.explode(F.filter(marks, lambda x: x.isNotNull())).alias("m"))
+        .groupBy("col_name", "n", F.col("m.qi").alias("qi"), F.col("m.v").alias("v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    w = Window.partitionBy("col_name", "qi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = slices.withColumn("_end", F.sum("_c").over(w)).join(below, "col_name").join(
-        bounds.select("col_name", "n"), "col_name"
+    # The below marker sorts first, so the running count gives global ranks.
+    w = (
+        Window.partitionBy("col_name", "qi")
+        .orderBy(F.col("v").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    ranked = slices.withColumn("_end", F.sum("_c").over(w)).filter(F.col("v").isNotNull())
     qlit = F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("qi") + 1)
-    below_q = F.element_at(F.array(*[F.col(f"below{i}") for i in range(len(quantiles))]), F.col("qi") + 1)
     h = (F.col("n") - 1) * qlit
-    first = below_q + F.col("_end") - F.col("_c")
-    last = below_q + F.col("_end") - 1
+    first = F.col("_end") - F.col("_c")
+    last = F.col("_end") - 1
     r0, r1 = F.floor(h), F.ceil(h)
     located = ranked.select(
         "col_name",
