@@ -52,6 +52,36 @@ def previous_in_order(
     )
 
 
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: str,
+    value: str,
+    name: str = "running",
+    bucket_unit: str = "hour",
+) -> DataFrame:
+    """Add, per row, the sum of ``value`` over the key's rows up to and
+    including it in ``(ts, tiebreak)`` order. Rows with null ``ts`` must be
+    removed beforehand.
+
+    The sum within the row's (key, bucket) comes from a window; the total of
+    the key's earlier buckets comes from the per-bucket summary.
+    """
+    staged = df.withColumn("_bucket", F.date_trunc(bucket_unit, F.col(ts)))
+    within = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(ts, tiebreak)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    staged = staged.withColumn("_run", F.sum(value).over(within))
+    totals = staged.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total")
+    out = staged.join(offsets, [*keys, "_bucket"])
+    return out.withColumn(name, F.col("_offset") + F.col("_run")).drop("_bucket", "_run", "_offset")
+
+
 def max_running_sum(
     events: DataFrame,
     keys: Sequence[str],

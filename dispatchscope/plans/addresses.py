@@ -14,7 +14,7 @@ from dispatchscope.functions.text import normalize_address
 from dispatchscope.functions.timestamps import parse_date, parse_datetime
 from dispatchscope.operators.explore import ranked_within
 from dispatchscope.operators.graph import connected_components
-from dispatchscope.operators.ordered import previous_in_order
+from dispatchscope.operators.ordered import previous_in_order, running_sum
 from dispatchscope.plans.sqltext import address_sql, datetime_sql, year_sql
 from dispatchscope.sources.tables import read_calls
 
@@ -133,9 +133,11 @@ def linked_call_groups(calls: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Two calls are linked when they share an incident number or were first
     received at the same normalized address at most ``gap_minutes`` apart;
     groups are the connected components. Incident links are stars to the
-    incident's smallest call; address links join each call to the previous
-    call at the address when within the gap, which connects exactly the calls
-    that any chain of within-gap pairs connects.
+    incident's smallest call. At an address, calls sorted by time form runs
+    in which each call is within the gap of the one before; a chain of
+    within-gap pairs stays inside a run, so linking every call to its run's
+    smallest call connects exactly those calls, as stars rather than chains
+    (which keeps the number of propagation rounds small).
     """
     nodes = calls.select(F.col("call_number").alias("node")).distinct()
     inc = calls.filter(F.col("incident_number").isNotNull()).select("incident_number", "call_number").distinct()
@@ -143,9 +145,15 @@ def linked_call_groups(calls: DataFrame, gap_minutes: int = 30) -> DataFrame:
     inc_edges = inc.join(hub, "incident_number").select(F.col("call_number").alias("src"), F.col("hub").alias("dst"))
     timed = calls_at_addresses(calls).filter(F.col("t").isNotNull())
     prev = previous_in_order(timed, ["address"], "t", "call_number")
-    addr_edges = prev.filter(
-        F.col("prev_ts") >= F.col("t") - F.make_dt_interval(mins=F.lit(gap_minutes))
-    ).select(F.col("call_number").alias("src"), F.col("prev_tiebreak").alias("dst"))
+    starts = prev.withColumn(
+        "_starts",
+        F.when(F.col("prev_ts") >= F.col("t") - F.make_dt_interval(mins=F.lit(gap_minutes)), 0).otherwise(1),
+    )
+    runs = running_sum(starts, ["address"], "t", "call_number", "_starts", "_segment")
+    heads = runs.groupBy("address", "_segment").agg(F.min("call_number").alias("_head"))
+    addr_edges = runs.join(heads, ["address", "_segment"]).select(
+        F.col("call_number").alias("src"), F.col("_head").alias("dst")
+    )
     comp = connected_components(inc_edges.unionByName(addr_edges), nodes)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(

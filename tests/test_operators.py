@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from dispatchscope.operators.graph import connected_components
-from dispatchscope.operators.ordered import max_running_sum, previous_in_order
+from dispatchscope.operators.ordered import max_running_sum, previous_in_order, running_sum
 from dispatchscope.operators.versions import merge_versions
 
 
@@ -37,6 +37,19 @@ def test_previous_in_order_matches_lag(spark):
     assert got == want
 
 
+def test_running_sum_matches_cumulative_sum(spark):
+    rows = [(k, t, i, (i * 7) % 3) for k, t, i in _times(500, 4, ["a", "b"])]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, id long, v int")
+    got = {r.id: r.s for r in running_sum(df, ["k"], "t", "id", "v", "s").collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        total = 0
+        for r in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
+            total += r[3]
+            want[r[2]] = total
+    assert got == want
+
+
 def test_max_running_sum_matches_sweep(spark):
     rnd = random.Random(7)
     base = dt.datetime(2016, 1, 1)
