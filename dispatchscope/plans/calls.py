@@ -210,7 +210,7 @@ def busiest_days(calls: DataFrame, k: int = 20) -> DataFrame:
     top = per_day.orderBy(F.col("n_calls").desc(), F.col("call_date").asc()).limit(k)
     return ranked_within(top, [], [F.col("n_calls").desc(), F.col("call_date").asc()], k).select(
         "rnk", "call_date", "n_calls"
-    )
+    ).orderBy("rnk")
 
 
 def run_busiest_days(spark: SparkSession, root: str) -> DataFrame:
