@@ -70,10 +70,16 @@ def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str
     )
 
 
+def _instant(ntz: F.Column) -> F.Column:
+    """The instant whose UTC reading is the wall-clock ``timestamp_ntz`` (for watermarks)."""
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", ntz_literal("1970-01-01 00:00:00"), ntz))
+
+
 def start_dedupe(spark: SparkSession, landing: str, target: str, checkpoint: str,
                  max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Append each row id's first arrival to ``target``; later copies, before
-    or after a restart, are dropped using the row ids kept in state."""
+    or after a restart, are dropped using the row ids kept in state. Every row
+    id ever seen is remembered, which is exact however late a copy arrives."""
     stream = read_call_stream(spark, landing, max_files_per_trigger)
     return (
         stream.dropDuplicates(["row_id"])
@@ -157,8 +163,7 @@ def start_watermarked_daily_counts(spark: SparkSession, landing: str, target: st
     # Watermarks need an instant: the wall-clock receipt time is mapped to the
     # instant with the same UTC reading, so day windows (aligned to UTC
     # midnight) are exactly the wall-clock days, whatever the session zone.
-    epoch = ntz_literal("1970-01-01 00:00:00")
-    received = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, parse_datetime("received_dttm")))
+    received = _instant(parse_datetime("received_dttm"))
     rows = stream.select(received.alias("received")).filter(F.col("received").isNotNull())
     day = F.date_add(F.lit(_dt.date(1970, 1, 1)), F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
     counts = (
