@@ -34,7 +34,9 @@ def connected_components(
     """
     spark = edges.sparkSession
     shared_dir(spark)
+    # The edges are computed once and read from the checkpoint by both directions.
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
+    e = e.checkpoint(eager=True)
     sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     sym = sym.checkpoint(eager=True)
     labels = sym.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
