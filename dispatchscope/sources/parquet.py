@@ -18,8 +18,14 @@ def write_parquet(
     """Save ``df`` as Parquet. The default mode fails when ``path`` exists.
 
     ``partition_by`` lays rows out in ``col=value`` folders; null values go to
-    Spark's default partition and read back as null.
+    Spark's default partition and read back as null. Rows are first
+    rebalanced on the partition columns, so each task writes files for one
+    folder instead of one per folder it happens to hold (tasks times folders
+    small files); adaptive execution splits a folder holding many rows over
+    several tasks and merges small ones.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
