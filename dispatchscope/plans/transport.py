@@ -105,9 +105,15 @@ def transport_need_predictions(calls: DataFrame) -> DataFrame:
     train = examples.filter(F.col("call_year") < last_year)
     test = examples.filter(F.col("call_year") >= last_year)
     features = feature_pipeline().fit(train)
-    train_x = features.transform(train).select("call_number", "call_year", "label", "features").persist()
-    reg = choose_reg_param(train_x, last_year - 1)
-    scored = _classifier(reg).fit(train_x).transform(features.transform(test))
+    train_x = features.transform(train).select("call_number", "call_year", "label", "features")
+    # Cached for the fits only; scoring the held-out year does not read it.
+    train_x.persist()
+    try:
+        reg = choose_reg_param(train_x, last_year - 1)
+        model = _classifier(reg).fit(train_x)
+    finally:
+        train_x.unpersist()
+    scored = model.transform(features.transform(test))
     return scored.select(
         "call_number",
         "call_year",
