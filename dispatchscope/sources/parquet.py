@@ -25,7 +25,7 @@ def write_parquet(
     several tasks and merges small ones.
     """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        df = rebalanced(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -34,6 +34,12 @@ def write_parquet(
     writer.parquet(path)
 
 
+def rebalanced(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` rebalanced on ``columns`` for a write partitioned by them: rows
+    of one value go to as few tasks as their size needs."""
+    return df.hint("rebalance", *columns)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table back with its stored types."""
     return spark.read.parquet(path)

@@ -46,3 +46,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     spark.catalog.clearCache()
     plan = _plan(calls.run_calls_by_type(spark, sf001))
     assert "ReadSchema: struct<call_type:string>" in plan
+
+
+def test_partitioned_writes_are_rebalanced_on_the_partition_column(spark, sf001):
+    from dispatchscope.operators.typing import typed_calls
+    from dispatchscope.sources.parquet import rebalanced
+    from dispatchscope.sources.tables import read_calls
+
+    plan = _plan(rebalanced(typed_calls(read_calls(spark, sf001)), ["call_year"]))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "hashpartitioning(call_year" in plan
