@@ -55,3 +55,13 @@ def test_partitioned_writes_are_rebalanced_on_the_partition_column(spark, sf001)
 
     plan = _plan(rebalanced(typed_calls(read_calls(spark, sf001)), ["call_year"]))
     assert "REBALANCE_PARTITIONS_BY_COL" in plan and "hashpartitioning(call_year" in plan
+
+
+def test_flagship_pushes_the_neighborhood_filter_into_the_scan(spark, sf001):
+    from dispatchscope.plans import joined
+
+    spark.catalog.clearCache()
+    plan = _plan(joined.run_top_situations(spark, sf001))
+    assert "EqualTo(neighborhood,Lantern Row)" in plan
+    assert "ReadSchema: struct<incident_number:bigint,call_date:string,neighborhood:string>" in plan
+    assert "ReadSchema: struct<incident_number:bigint,primary_situation:string>" in plan
