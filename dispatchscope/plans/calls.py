@@ -487,8 +487,9 @@ def run_als_share_by_call_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 ALS_SHARE_BY_CALL_TYPE_SQL = (
-    "SELECT call_type, count(*) AS n_rows, count(als_unit) AS n_known, count_if(als_unit) AS n_als, "
-    "CASE WHEN count(als_unit) > 0 THEN count_if(als_unit) / count(als_unit) END AS als_share "
+    "SELECT call_type, count(*) AS n_rows, count(als_unit) AS n_known, "
+    "count(*) FILTER (WHERE als_unit) AS n_als, "
+    "CASE WHEN count(als_unit) > 0 THEN count(*) FILTER (WHERE als_unit) / count(als_unit) END AS als_share "
     "FROM (SELECT DISTINCT call_type, row_id, als_unit FROM service_calls) GROUP BY 1"
 )
 
