@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.llm.tables import read_documents
+from dispatchscope.llm.tables import read_documents, schema_with
 from dispatchscope.llm.textarrays import blocks, run_starts
 from dispatchscope.llm.vocabulary import read_ranks, tokens_by_rank
 
@@ -74,7 +74,7 @@ class Merges:
         token = self._of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
         n = len(token)
         piece = np.append(np.repeat(np.arange(len(pieces)), sizes), -1)
-        token = np.append(token, -1)
+        token = np.append(token, np.int32(-1))
         after, before = np.arange(1, n + 2), np.arange(-1, n)
         after[n] = n
         rank = np.full(n + 1, _NONE, np.int32)  # of the pair that begins at each position; none where a token is gone
@@ -215,22 +215,21 @@ def _encoded(batches: Iterable[pa.RecordBatch], ranks: bytes, pattern: str) -> I
             some = np.concatenate(numbers[at:stop])
             counts = np.append(0, np.cumsum(sizes[some]))
             bounds = counts[np.append(0, np.cumsum([len(x) for x in numbers[at:stop]]))]
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(gathered(ids, starts[some], sizes[some])))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(gathered(ids, starts[some], sizes[some]), pa.int32()))
             names = [x for x in block.schema.names if x != "text"]
             yield pa.RecordBatch.from_arrays([*(block.column(x).slice(at, stop - at) for x in names), lists], [*names, "ids"])
             at = stop
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The token ids of each text, without special tokens: the id column and ``ids``.
+def encode_texts(docs: DataFrame, vocabulary: str | None = None, pattern: str = SPLIT_PATTERN, text_col: str = "text", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The token ids of each text, without special tokens: the columns of ``carry`` and ``ids``.
 
     ``vocabulary`` is the path of a rank file that holds every single byte;
     ``pattern`` must begin a piece at each space before another character. A null or empty text has no ids. One row per input row, in one pass without a shuffle.
     """
     ranks = read_ranks(vocabulary)
-    thin = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    schema = f"id {thin.schema['id'].dataType.simpleString()}, ids array<int>"
-    return thin.mapInArrow(lambda batches: _encoded(batches, ranks, pattern), schema).withColumnRenamed("id", id_col)
+    thin = docs.select(F.struct(*carry).alias("rest"), F.col(text_col).cast("string").alias("text"))
+    return thin.mapInArrow(lambda batches: _encoded(batches, ranks, pattern), schema_with(thin, ["rest"], "ids array<int>")).select("rest.*", "ids")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str | None = None, ids_col: str = "ids") -> DataFrame:
@@ -252,7 +251,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None, ids_col: str =
                 column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([part.column("rest"), column.cast(pa.binary())], ["rest", "decoded"])
 
-    return thin.mapInArrow(decoded, f"rest {thin.schema['rest'].dataType.simpleString()}, decoded binary").select("rest.*", "decoded")
+    return thin.mapInArrow(decoded, schema_with(thin, ["rest"], "decoded binary")).select("rest.*", "decoded")
 
 
 def run_encode_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.llm.tables import read_documents
+from dispatchscope.llm.tables import read_documents, schema_with
 from dispatchscope.llm.textarrays import blocks, byte_table, mixed, utf8
 
 #: Hashed n-grams of one to three bytes, a power of two.
@@ -141,7 +141,7 @@ def predict_languages(docs: DataFrame, code: LanguageCode, text_col: str = "text
             langs[~known], scores[~known] = UNDETERMINED, 0
             yield pa.RecordBatch.from_arrays([block.column("rest"), pa.array(langs, pa.string()), pa.array(scores), pa.array(scores < LEAST_SCORE)], ["rest", "lang_pred", "score", "ambiguous"])
 
-    schema = f"rest {thin.schema['rest'].dataType.simpleString()}, lang_pred string, score double, ambiguous boolean"
+    schema = schema_with(thin, ["rest"], "lang_pred string, score double, ambiguous boolean")
     return thin.mapInArrow(predicted, schema).select("rest.*", "lang_pred", "score", "ambiguous")
 
 

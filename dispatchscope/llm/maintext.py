@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.llm.tables import read_pages
+from dispatchscope.llm.tables import read_pages, schema_with
 from dispatchscope.llm.textarrays import blocks
 
 #: Paths below this share of the page's best score are left out.
@@ -162,7 +162,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", carry: tuple[str
             texts = [main_text(html.as_py() or "") for html in block.column("html")]
             yield pa.RecordBatch.from_arrays([block.column("rest"), pa.array(texts, pa.string())], ["rest", "text"])
 
-    return thin.mapInArrow(extracted, f"rest {thin.schema['rest'].dataType.simpleString()}, text string").select("rest.*", "text")
+    return thin.mapInArrow(extracted, schema_with(thin, ["rest"], "text string")).select("rest.*", "text")
 
 
 def run_extract_main_text(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.llm.tables import read_documents
+from dispatchscope.llm.tables import read_documents, schema_with
 from dispatchscope.llm.textarrays import SpanHashes, blocks, byte_table, byte_values, mixed, per_row, run_starts, utf8, words
 
 #: Share of a document's word characters that repeated n-grams of each length may cover.
@@ -117,7 +117,7 @@ def repetition_rules(docs: DataFrame, text_col: str = "text", carry: dict[str, s
     """
     carry = {"doc_id": "doc_id"} if carry is None else carry
     thin = docs.select(*(F.col(column).alias(name) for name, column in carry.items()), F.col(text_col).cast("string").alias("text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in thin.schema.fields[:-1]] + [f"{x} long" for x in MEASURES] + [f"{x} double" for x in SHARES])
+    schema = schema_with(thin, thin.columns[:-1], ", ".join([f"{x} long" for x in MEASURES] + [f"{x} double" for x in SHARES]))
     found = thin.mapInArrow(_measured, schema)
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     fine = (F.col("line_share") <= MOST_IN_LINES) & (F.col("n_symbols") <= MOST_SYMBOLS * F.col("n_words"))

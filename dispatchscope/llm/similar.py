@@ -126,7 +126,8 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, n: int = WORDS,
     runs is ``threshold`` or more, or when they are equal. Returns one row per
     input row: the id column, ``class_id`` (the least id of all documents that
     links connect), ``n_links`` (documents linked to this one, copies included),
-    ``n_copies`` (documents with this text), and ``text_key`` (a digest of it). A
+    ``n_copies`` (documents with this text), ``text_key`` (its MD5 digest), and
+    ``first`` (true for one id and text of each class, of the least id). A
     null text is an empty one; texts without a word are linked to equal ones only.
 
     Copies are one text from the start. Groups of candidates and classes of any
@@ -196,9 +197,9 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, n: int = WORDS,
     classes = component_stars(links).withColumnRenamed("node", "key")
     counts = links.groupBy(F.col("src").alias("key")).agg(F.sum("links").alias("links"))
     facts = texts.drop("values").join(counts, "key", "left").join(classes, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    least = facts.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    facts = facts.join(least, "component").select("key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n_copies"))
-    return sketches.select("id", "key").join(facts, "key").select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies", F.lower(F.hex("key")).alias("text_key"))
+    least = facts.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "key")).alias("least"))
+    facts = facts.join(least, "component").select("key", F.col("least.first_id").alias("class_id"), F.col("least.key").alias("least_key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n_copies"))
+    return sketches.select("id", "key").join(facts, "key").select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies", F.lower(F.hex("key")).alias("text_key"), (F.col("id").eqNullSafe(F.col("class_id")) & (F.col("key") == F.col("least_key"))).alias("first"))
 
 
 def run_similar_texts(spark: SparkSession, root: str) -> DataFrame:

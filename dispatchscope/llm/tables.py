@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from dispatchscope.sources.storage import shared_dir
 
@@ -17,6 +18,11 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
 
 
+def schema_with(df: DataFrame, columns: list[str], more: str) -> T.StructType:
+    """The fields of some columns of ``df`` and those that ``more`` declares."""
+    return T.StructType([*(df.schema[x] for x in columns), *T.StructType.fromDDL(more).fields])
+
+
 def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's checkpoint folder, so that
     several readers share the work and a lost executor costs nothing again."""
