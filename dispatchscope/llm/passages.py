@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchscope.llm.groups import whole_groups
-from dispatchscope.llm.tables import read_documents, schema_with
+from dispatchscope.llm.tables import kept, read_documents, schema_with
 from dispatchscope.llm.textarrays import SpanHashes, blocks, byte_values, run_starts, utf8
 
 #: Bytes of a repeated passage, at least.
@@ -144,10 +144,10 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[new, 0], reach[np.append(new[1:], len(spans)) - 1]])
 
 
-def without(spans: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """What merged ``spans`` cover and merged ``kept`` don't."""
-    edges = np.concatenate([spans[:, 0], spans[:, 1], kept[:, 0], kept[:, 1]])
-    change = np.repeat([1, -1, -2, 2], [len(spans), len(spans), len(kept), len(kept)])
+def without(spans: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """What merged ``spans`` cover and merged ``first`` don't."""
+    edges = np.concatenate([spans[:, 0], spans[:, 1], first[:, 0], first[:, 1]])
+    change = np.repeat([1, -1, -2, 2], [len(spans), len(spans), len(first), len(first)])
     order = np.argsort(edges, kind="stable")
     edges, level = edges[order], np.cumsum(change[order])
     open_ = np.flatnonzero((level[:-1] == 1) & (edges[:-1] < edges[1:])) if len(edges) else np.zeros(0, np.int64)
@@ -215,7 +215,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([batch.column("key").take(same), batch.column("first_id").take(same), *columns], ["key", "first_id", "anchor", "start", "stretch"])
 
     id_type = texts.schema["first_id"].dataType.simpleString()
-    found = around.mapInArrow(stretches, f"key binary, first_id {id_type}, anchor long, start long, stretch binary")
+    found = kept(around.mapInArrow(stretches, f"key binary, first_id {id_type}, anchor long, start long, stretch binary"))
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "anchor"):
