@@ -26,8 +26,8 @@ from dispatchscope.llm.textarrays import SpanHashes, blocks, byte_values, run_st
 LENGTH = 400
 #: Bytes of the substrings among which a string's anchor is chosen.
 ANCHOR = 64
-#: Strings at anchors with more places than this are compared by digest, each by itself.
-MOST_PLACES = 5000
+#: Strings at anchors that more texts have than this are compared by digest, each by itself.
+MOST_TEXTS = 5000
 _PLACE_BITS = 24
 
 
@@ -99,15 +99,16 @@ def ranks_of(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return np.unique(rank[starts] * len(data) + rank[starts + length - width], return_inverse=True)[1]
 
 
-def copies_among(data: np.ndarray, cuts: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def copies_among(data: np.ndarray, cuts: np.ndarray, groups: np.ndarray, many: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and later copies among all strings within stretches of text in corpus order.
 
     Returns the row and the place of each string in it, and 0 for a string that is
     unique here, 1 for a first copy, 2 for a later one. Equal stretches of a
-    group are compared once.
+    group are compared once; ``many`` says how often each occurs in its text.
     """
     digests = SpanHashes(byte_values()[data])(cuts[:-1], cuts[1:]) ^ groups.astype(np.uint64)
-    _, first, same, times = np.unique(digests, return_index=True, return_inverse=True, return_counts=True)
+    _, first, same = np.unique(digests, return_index=True, return_inverse=True)
+    times = np.bincount(same, many)
     order = np.argsort(first)  # distinct stretches by first use
     first, times = first[order], times[order]
     same = np.argsort(order)[same]
@@ -177,7 +178,7 @@ def _spans(keys: pa.Array, row: np.ndarray, at: np.ndarray, kind: np.ndarray, le
     return pa.RecordBatch.from_arrays([keys.take(pa.array(row[starts])), pa.array(at[starts]), pa.array(at[ends] + length), pa.array(kind[starts] == 2)], ["key", "start", "end", "later"])
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, most_texts: int = MOST_TEXTS) -> DataFrame:
     """Where distinct texts hold strings of ``length`` bytes that occur twice or more.
 
     ``texts`` has ``key``, ``text`` and ``first_id``, by which the corpus is
@@ -187,52 +188,71 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             row, start, stop, anchor = anchored(*utf8(block.column("text")), length)
-            yield pa.RecordBatch.from_arrays([block.column("key").take(pa.array(row)), pa.array(anchor), pa.array(start), pa.array(stop)], ["key", "anchor", "start", "stop"])
-
-    places = texts.select("key", "text").mapInArrow(anchors, "key binary, anchor long, start long, stop long")
-    place = F.xxhash64("key", "start")
-    twice = places.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n")).where("a != b").select("anchor", "n")
-    hits = places.join(twice, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "n", "start", "stop")).alias("hits"))  # no more than the text is long
+            order = np.lexsort((anchor, row))
+            row, start, stop, anchor = (x[order] for x in (row, start, stop, anchor))
+            first = run_starts_of(row, anchor)
+            lists = [pa.ListArray.from_arrays(pa.array(np.append(first, len(row)), pa.int32()), pa.array(x)) for x in (start, stop)]
+            yield pa.RecordBatch.from_arrays([block.column("key").take(pa.array(row[first])), pa.array(anchor[first]), *lists], ["key", "anchor", "starts", "stops"])
+
+    places = texts.select("key", "text").mapInArrow(anchors, "key binary, anchor long, starts array<long>, stops array<long>")
+    twice = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("starts")).alias("most")).where("n > 1 or most > 1").select("anchor", "n")
+    hits = places.join(twice, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "n", "starts", "stops")).alias("hits"))  # no more than the text is long
     around = texts.join(hits, "key")
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 data = batch.column("text")[i].as_py().encode()
-                hits = batch.column("hits").slice(i, 1).flatten()
-                anchor, n, start, stop = (hits.field(x).to_numpy() for x in range(4))
-                rows = np.flatnonzero(n <= MOST_PLACES)
-                found = [(anchor[j], start[j], data[start[j] : stop[j] + length]) for j in rows.tolist()]
-                if (many := np.flatnonzero(n > MOST_PLACES)).size:
-                    sums = SpanHashes(byte_values()[np.frombuffer(data, np.uint8)])
-                    for j in many.tolist():
-                        at = np.arange(start[j], stop[j] + 1)
-                        found += zip(sums(at, at + length).astype(np.int64), at, [None] * len(at), strict=True)
-                for at in range(0, len(found), 4096):
-                    some = found[at : at + 4096]
-                    same = pa.array(np.zeros(len(some), np.int64) + i)
-                    columns = [pa.array(x, kind) for x, kind in zip(zip(*some, strict=True), [pa.int64(), pa.int64(), pa.binary()], strict=True)]
-                    yield pa.RecordBatch.from_arrays([batch.column("key").take(same), batch.column("first_id").take(same), *columns], ["key", "first_id", "anchor", "start", "stretch"])
+                found: dict[tuple[int, bytes | None], list[int]] = {}  # equal stretches of a text go together
+                sums = None
+                for hit in batch.column("hits")[i].as_py():
+                    for start, stop in zip(hit["starts"], hit["stops"], strict=True):
+                        if hit["n"] <= most_texts:
+                            found.setdefault((hit["anchor"], data[start : stop + length]), []).append(start)
+                            continue
+                        sums = sums or SpanHashes(byte_values()[np.frombuffer(data, np.uint8)])
+                        at = np.arange(start, stop + 1)
+                        for digest, place in zip(sums(at, at + length).astype(np.int64).tolist(), at.tolist(), strict=True):
+                            found.setdefault((digest, None), []).append(place)
+                rows = [(anchor, starts[0], starts, stretch) for (anchor, stretch), starts in found.items()]
+                for at in range(0, len(rows), 4096):
+                    some = rows[at : at + 4096]
+                    same = pa.array(np.full(len(some), i))
+                    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+                    columns = [pa.array(x, kind) for x, kind in zip(zip(*some, strict=True), kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays([batch.column("key").take(same), batch.column("first_id").take(same), *columns], ["key", "first_id", "anchor", "start", "starts", "stretch"])
 
     id_type = texts.schema["first_id"].dataType.simpleString()
-    found = kept(around.mapInArrow(stretches, f"key binary, first_id {id_type}, anchor long, start long, stretch binary"))
+    found = kept(around.mapInArrow(stretches, f"key binary, first_id {id_type}, anchor long, start long, starts array<long>, stretch binary"))
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "anchor"):
             data, cuts = utf8(_column(table, "stretch"))
-            row, place, kind = copies_among(data, cuts, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), length)
-            yield _spans(_column(table, "key"), row, table["start"].to_numpy()[row] + place, kind, length)
+            starts = _column(table, "starts")
+            many = starts.value_lengths().to_numpy()
+            row, place, kind = copies_among(data, cuts, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), many, length)
+            begin = np.searchsorted(row, np.arange(len(table)))
+            again, counts = np.repeat(np.arange(len(table)), many), np.diff(np.append(begin, len(row)))
+            first = run_starts(again)
+            at = np.repeat(starts.flatten().to_numpy(), counts[again])
+            sizes = counts[again]
+            offset = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            later = np.ones(len(again), bool)
+            later[first] = False
+            kind = np.where(np.repeat(later, sizes), np.int8(2), kind[np.repeat(begin[again], sizes) + offset])
+            yield _spans(_column(table, "key"), np.repeat(again, sizes), at + offset, kind, length)
 
     schema = "key binary, start long, end long, later boolean"
     small = found.where(F.col("stretch").isNotNull()).repartition("anchor").sortWithinPartitions("anchor", F.asc_nulls_last("first_id"), "key", "start")
     single = found.where(F.col("stretch").isNull()).drop("stretch")
     order = F.struct(F.col("first_id").isNull(), "first_id", "key", "start")
-    firsts = single.groupBy("anchor").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    large = single.join(firsts, "anchor").select("key", "start", (F.col("start") + length).alias("end"), (order != F.col("first")).alias("later"))
+    firsts = single.groupBy("anchor").agg(F.min(order).alias("first"), F.sum(F.size("starts")).alias("n")).where("n > 1")
+    each = single.join(firsts, "anchor").select("key", order.alias("order"), "first", "start", F.explode("starts").alias("at"))
+    large = each.select("key", F.col("at").alias("start"), (F.col("at") + length).alias("end"), ((F.col("order") != F.col("first")) | (F.col("at") != F.col("start"))).alias("later"))
     return small.mapInArrow(compared, schema).unionByName(large)
 
 
-def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = (), characters: bool = False) -> DataFrame:
+def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = (), characters: bool = False, most_texts: int = MOST_TEXTS) -> DataFrame:
     """Texts without passages of ``length`` bytes or more that occur elsewhere too.
 
     Texts are taken as UTF-8 bytes, a null one as empty; matches never cross
@@ -242,14 +262,14 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
     one row per input row: the id column, those of ``carry``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the bytes that are left.
 
-    Equal texts are compared as one and are copies of each other. An anchor with
-    more than ``MOST_PLACES`` places isn't gathered: its strings are told apart by
+    Equal texts are compared as one and are copies of each other. An anchor in
+    more than ``most_texts`` texts isn't gathered: its strings are told apart by
     digest, one row each, so that no task holds a group without bound.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     thin = docs.select(F.col(id_col).alias("id"), F.struct(F.lit(0).alias("_"), *carry).alias("rest"), F.unhex(F.md5(text.cast("binary"))).alias("key"), text.alias("text"))
     texts = thin.select("id", "key", "text").where(F.octet_length("text") >= length).groupBy("key").agg(F.any_value("text").alias("text"), F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    spans = repeated_spans(texts.drop("copies"), length).groupBy("key").agg(F.collect_list(F.struct("start", "end", "later")).alias("spans"))
+    spans = repeated_spans(texts.drop("copies"), length, most_texts).groupBy("key").agg(F.collect_list(F.struct("start", "end", "later")).alias("spans"))
     copied = thin.where(F.octet_length("text") >= length).groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     facts = spans.join(copied, "key", "full")
     rows = thin.join(facts, "key", "left")
