@@ -66,6 +66,8 @@ def _counted(block: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 def codewords(n: int) -> np.ndarray:
     """A row for each of ``n`` languages. Up to six have all splits in two; more have seeded random ones."""
+    if n < 2:
+        return np.zeros((n, 0))
     if n <= 6:
         bits = [[1 if split >> i & 1 else -1 for i in range(n)] for split in range(1, 1 << n >> 1)]
         return np.array(bits, float).reshape(-1, n).T

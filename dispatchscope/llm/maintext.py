@@ -53,6 +53,7 @@ ENDS = {
 }
 _PARAGRAPH = (_words("p"), SECTIONS | _words("body button li th table"))
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
+_TAG = re.compile(r"<[a-zA-Z/!]")
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -62,7 +63,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self._open: list[tuple[str, bool]] = []  # tag, and whether it or one around it is no main text
+        self._open: list[tuple[str, bool, str]] = []  # tag, whether it or one around it is no main text, name in paths
         self._parts: list[str] = []
         self._linked = self._links = 0
 
@@ -70,13 +71,13 @@ class _Page(HTMLParser):
         if self._parts:
             text = " ".join("".join(self._parts).split())
             if text:
-                self.blocks.append((tuple(tag for tag, _ in self._open if tag not in INLINE), text, self._linked))
+                self.blocks.append((tuple(name for tag, _, name in self._open if tag not in INLINE), text, self._linked))
             self._parts, self._linked = [], 0
 
     def _close(self, tags: frozenset[str], within: frozenset[str]) -> None:
         for i in range(len(self._open) - 1, -1, -1):
             if self._open[i][0] in tags:
-                self._links -= sum(tag == "a" for tag, _ in self._open[i:])
+                self._links -= sum(tag == "a" for tag, _, _ in self._open[i:])
                 del self._open[i:]
                 return
             if self._open[i][0] in within:
@@ -93,14 +94,15 @@ class _Page(HTMLParser):
                 self._close(*ENDS[tag])
         if tag in VOID:
             return
-        aside = bool(self._open) and self._open[-1][1] or tag in ASIDE or tag == "header" and not any(x == "article" for x, _ in self._open)
+        aside = bool(self._open) and self._open[-1][1] or tag in ASIDE or tag == "header" and not any(x[0] == "article" for x in self._open)
         if not aside and attrs and tag not in WHOLE:
             names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
             aside = any(name == "hidden" for name, _ in attrs) or not ASIDE_NAMES.isdisjoint(_NAME.findall(names))
         elif not aside and tag == "article":  # one of a list of comments
             aside = any(name in ("class", "id") and value and "comment" in value.lower() for name, value in attrs)
         self._links += tag == "a"
-        self._open.append((tag, aside))
+        look = next((value for name, value in attrs if name == "class" and value), "") if tag not in WHOLE else ""
+        self._open.append((tag, aside, f"{tag} {look}".rstrip()))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -122,13 +124,16 @@ class _Page(HTMLParser):
 def _section(path: tuple[str, ...]) -> tuple[str, ...]:
     """The path of the section around a block, or the block's own."""
     for i in range(len(path) - 1, 0, -1):
-        if path[i - 1] in SECTIONS:
+        if path[i - 1].split(" ", 1)[0] in SECTIONS:
             return path[:i]
     return path
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's main text, separated by empty lines."""
+    cut = html.rfind("<")
+    if cut >= 0 and ">" not in html[cut:] and _TAG.match(html, cut):  # the page ends within a tag
+        html = html[:cut]
     page = _Page()
     page.feed(html)
     found = page.finish()

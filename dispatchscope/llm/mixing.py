@@ -35,32 +35,35 @@ def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fitted_sum(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many of each length to take so that their sum is the largest within ``budget``.
+    """How many of each length to take so that their sum comes nearest to ``budget``.
 
     Bounded knapsack: a count is split into powers of two, and each sum remembers
     the part that reached it first, from which the choice is read back.
     """
     taken = np.zeros(len(lengths), np.int64)
+    free = lengths[(counts > 0) & (lengths > 0)]
+    limit = budget + int(free.min()) if len(free) else budget  # a nearest sum is never beyond
     parts = []
     for i, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist(), strict=True)):
-        count, part = min(count, budget // length if length else 0), 1
+        count, part = min(count, limit // length if length else 0), 1
         while count > 0:
             parts.append((i, min(part, count)))
             count -= part
             part *= 2
-    by = np.full(budget + 1, -1, np.int32)
-    reached = np.zeros(budget + 1, bool)
+    by = np.full(limit + 1, -1, np.int32)
+    reached = np.zeros(limit + 1, bool)
     reached[0] = True
     for k, (i, many) in enumerate(parts):
         weight = int(lengths[i]) * many
-        if weight > budget:
+        if weight > limit:
             continue
         new = reached[:-weight] & ~reached[weight:]
         by[weight:][new] = k
         reached[weight:] |= new
         if reached[budget]:
             break
-    at = int(np.flatnonzero(reached)[-1])
+    sums = np.flatnonzero(reached)
+    at = int(sums[np.abs(sums - budget).argmin()])
     while at:
         i, many = parts[by[at]]
         taken[i] += many
