@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

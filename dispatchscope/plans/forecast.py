@@ -1,12 +1,11 @@
 """Daily call volume per battalion: history and a seasonal forecast.
 
-The forecast is a weekday-seasonal average: for each battalion and weekday,
-the mean (and spread) of daily distinct calls on that weekday over the last
-``weeks`` weeks before the forecast origin, shrunk towards the battalion's
-overall daily mean, projected onto the next ``horizon`` days. Days without calls count as 0, so history is densified on a
-per-battalion date spine whose size is bounded by the time span, not by rows.
-Everything is aggregation and ``explode`` of bounded date sequences; no
-cross join and nothing collected.
+The forecast is a weekday-seasonal average over the whole history: for each
+battalion and weekday, the mean (and spread) of daily distinct calls, a day's
+weight halving every ``half_life`` weeks, shrunk towards the battalion's overall
+mean and projected onto the next ``horizon`` days. Days without calls count as
+0 up to the last date of the history, also for a battalion that stopped earlier.
+The date spine's size is bounded by the time span, not by rows; no cross join and nothing collected.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from dispatchscope.sources.tables import read_calls
 
 def daily_battalion_calls(calls: DataFrame) -> DataFrame:
     """Distinct calls per (battalion, call date), days without calls filled with 0
-    between each battalion's first and last call date."""
+    from each battalion's first call date to the last one of all."""
     day = F.to_date(parse_date("call_date")).alias("call_date")
     counts = (
         calls.filter(F.col("battalion").isNotNull())
@@ -29,39 +28,42 @@ def daily_battalion_calls(calls: DataFrame) -> DataFrame:
         .groupBy("battalion", "call_date")
         .agg(F.count_distinct("call_number").alias("n_calls"))
     )
-    spine = counts.groupBy("battalion").agg(
-        F.explode(F.sequence(F.min("call_date"), F.max("call_date"))).alias("call_date")
-    )
+    last = counts.select(F.max("call_date")).scalar()
+    firsts = counts.groupBy("battalion").agg(F.min("call_date").alias("first"))
+    spine = firsts.select("battalion", F.explode(F.sequence("first", last)).alias("call_date"))
     return spine.join(counts, ["battalion", "call_date"], "left").select(
         "battalion", "call_date", F.coalesce(F.col("n_calls"), F.lit(0)).cast("bigint").alias("n_calls")
     )
 
 
-def seasonal_forecast(daily: DataFrame, origin: F.Column, horizon: int = 28, weeks: int = 52,
+def seasonal_forecast(daily: DataFrame, origin: F.Column, horizon: int = 28, half_life: float = 26,
                       shrink: float | None = None) -> DataFrame:
-    """Forecast the ``horizon`` days after ``origin`` from the ``weeks`` weeks up to it.
+    """Forecast the ``horizon`` days after ``origin`` from all days up to it.
 
     ``daily`` holds (battalion, call_date, n_calls) with zero days filled in;
     ``origin`` is a date column expression (a literal or a scalar subquery).
-    The expected value of a weekday is its mean over the window shrunk
-    towards the battalion's mean over all days, with the weight of ``shrink``
-    days (default: as many as the window has weeks), so a weekly pattern
-    counts only as far as the history supports it.
+    A day ``half_life`` weeks old counts half as much as the latest. The
+    expected value of a weekday is its mean shrunk towards the battalion's
+    mean over all days, with the weight of ``shrink`` latest days (default:
+    ``half_life``), so a weekly pattern counts only as far as the history supports it.
     """
-    shrink = float(weeks if shrink is None else shrink)
-    recent = daily.filter(
-        (F.col("call_date") <= origin) & (F.col("call_date") > F.date_sub(origin, 7 * weeks))
-    ).withColumn("weekday", F.weekday("call_date") + 1)
-    level = recent.groupBy("battalion").agg(F.avg("n_calls").alias("_level"))
-    by_day = recent.groupBy("battalion", "weekday").agg(
-        F.sum("n_calls").alias("_sum"),
-        F.count(F.lit(1)).alias("n_history_days"),
-        F.coalesce(F.stddev_samp("n_calls"), F.lit(0.0)).alias("_sd"),
+    shrink = float(half_life if shrink is None else shrink)
+    age = F.date_diff(origin, "call_date") / (7.0 * half_life)
+    past = daily.filter(F.col("call_date") <= origin).select(
+        "battalion", (F.weekday("call_date") + 1).alias("weekday"), F.col("n_calls").alias("_n"), F.pow(F.lit(0.5), age).alias("_w")
     )
-    profile = by_day.join(level, "battalion").withColumn(
-        "expected_calls",
-        (F.col("_sum") + F.lit(shrink) * F.col("_level")) / (F.col("n_history_days") + F.lit(shrink)),
+    by_day = past.groupBy("battalion", "weekday").agg(
+        F.sum("_w").alias("_weight"),
+        F.sum(F.col("_w") * F.col("_n")).alias("_sum"),
+        F.sum(F.col("_w") * F.col("_n") ** 2).alias("_squares"),
+        F.count(F.lit(1)).alias("n_history_days"),
     )
+    level = by_day.groupBy("battalion").agg((F.sum("_sum") / F.sum("_weight")).alias("_level"))
+    mean = F.col("_sum") / F.col("_weight")
+    profile = by_day.join(level, "battalion").withColumns({
+        "expected_calls": (F.col("_sum") + shrink * F.col("_level")) / (F.col("_weight") + shrink),
+        "_sd": F.sqrt(F.greatest(F.lit(0.0), F.col("_squares") / F.col("_weight") - mean * mean)),
+    })
     # First forecast day with this weekday, then every seventh day to the horizon.
     start = F.date_add(origin, 1)
     offset = F.pmod(F.col("weekday") - (F.weekday(start) + 1), F.lit(7))
@@ -80,26 +82,26 @@ def seasonal_forecast(daily: DataFrame, origin: F.Column, horizon: int = 28, wee
     )
 
 
-def call_volume_forecast(calls: DataFrame, horizon: int = 28, weeks: int = 52) -> DataFrame:
+def call_volume_forecast(calls: DataFrame, horizon: int = 28, half_life: float = 26) -> DataFrame:
     """Per battalion, expected daily calls for each of the ``horizon`` days after
     the latest call date in the history."""
     daily = daily_battalion_calls(calls)
     origin = daily.select(F.max("call_date")).scalar()
-    return seasonal_forecast(daily, origin, horizon, weeks)
+    return seasonal_forecast(daily, origin, horizon, half_life)
 
 
 def run_call_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     return call_volume_forecast(read_calls(spark, root))
 
 
-def forecast_backtest(calls: DataFrame, horizon: int = 28, weeks: int = 52) -> DataFrame:
-    """Hold out the last ``horizon`` days, forecast them from the weeks before,
+def forecast_backtest(calls: DataFrame, horizon: int = 28, half_life: float = 26) -> DataFrame:
+    """Hold out the last ``horizon`` days, forecast them from all days before,
     and report per battalion the mean absolute error of the forecast and of a
     flat baseline (the mean of all earlier days)."""
     daily = daily_battalion_calls(calls)
     last = daily.select(F.max("call_date")).scalar()
     origin = F.date_sub(last, horizon)
-    fc = seasonal_forecast(daily, origin, horizon, weeks)
+    fc = seasonal_forecast(daily, origin, horizon, half_life)
     actual = daily.filter(F.col("call_date") > origin).withColumnRenamed("call_date", "forecast_date")
     flat = daily.filter(F.col("call_date") <= origin).groupBy("battalion").agg(F.avg("n_calls").alias("_flat"))
     scored = fc.join(actual, ["battalion", "forecast_date"]).join(flat, "battalion")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dispatchscope.functions.timestamps import parse_date, parse_datetime
 from dispatchscope.operators.explore import column_profile, describe_schema, partition_profile, preview
@@ -166,8 +167,8 @@ def call_rejection_reason(calls: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QuarantineResult:
-    clean_path: str
-    quarantine_path: str
+    path: str
+    schema: StructType
     n_valid: int
     n_quarantined: int
 
@@ -178,28 +179,28 @@ def quarantine_calls(calls: DataFrame, path: str) -> QuarantineResult:
     their reason, to ``path/status=quarantine``; report both counts.
 
     Both tables are partitions of one write, so the input is scanned and its
-    date texts parsed once; each partition folder reads as its own table.
+    date texts parsed once. Either may have no row and then has no folder.
     """
-    spark = calls.sparkSession
-    checked = call_rejection_reason(calls)
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    out = checked.withColumn("status", status)
+    out = call_rejection_reason(calls).withColumn("status", status)
     write_parquet(out, path, partition_by=["status"])
-    clean_path, bad_path = f"{path}/status=clean", f"{path}/status=quarantine"
-    n_valid = n_bad = 0
-    for status, n in spark.read.parquet(path).groupBy("status").count().collect():
-        n_valid, n_bad = (n, n_bad) if status == "clean" else (n_valid, n)
-    return QuarantineResult(clean_path, bad_path, n_valid, n_bad)
+    saved = calls.sparkSession.read.schema(out.schema).parquet(path)
+    counts = dict(saved.groupBy("status").count().collect())
+    return QuarantineResult(path, out.schema, counts.get("clean", 0), counts.get("quarantine", 0))
+
+
+def _read_status(spark: SparkSession, result: QuarantineResult, status: str) -> DataFrame:
+    return spark.read.schema(result.schema).parquet(result.path).where(F.col("status") == status)
 
 
 def read_clean(spark: SparkSession, result: QuarantineResult) -> DataFrame:
     """The valid rows, with the calls export's columns."""
-    return spark.read.parquet(result.clean_path).drop("reason")
+    return _read_status(spark, result, "clean").drop("reason", "status")
 
 
 def read_quarantine(spark: SparkSession, result: QuarantineResult) -> DataFrame:
     """The failing rows: row id, load time and the first failed rule."""
-    return spark.read.parquet(result.quarantine_path).select("row_id", "data_loaded_at", "reason")
+    return _read_status(spark, result, "quarantine").select("row_id", "data_loaded_at", "reason")
 
 
 def run_quarantine_invalid_calls(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,7 @@ def medical_call_examples(calls: DataFrame) -> DataFrame:
     medical = calls.filter(F.lower(F.trim("call_type")) == "medical aid")
     received = parse_datetime("received_dttm")
     first = F.struct(
+        received.isNull().alias("unknown"),  # a row without a readable time comes last
         received.alias("t"),
         F.col("call_type"), F.col("original_priority"), F.col("final_priority").cast("string").alias("final_priority"),
         F.col("neighborhood"), F.col("battalion"),

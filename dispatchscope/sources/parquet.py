@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_parquet(
@@ -45,10 +46,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_year(spark: SparkSession, path: str, year: int, column: str = "call_year") -> DataFrame:
+def read_year(spark: SparkSession, path: str, year: int, column: str = "call_year", schema: StructType | None = None) -> DataFrame:
     """Read one year of a table partitioned by ``column``.
 
     The equality filter on the partition column prunes the other folders at
-    planning time, so no file of another year is opened.
+    planning time, so no file of another year is opened. ``schema`` is needed
+    where the table may be empty, as it then has no file that tells its columns.
     """
-    return spark.read.parquet(path).filter(F.col(column) == F.lit(year))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).filter(F.col(column) == F.lit(year))

@@ -210,9 +210,10 @@ def read_versioned_table(spark: SparkSession, table: str) -> DataFrame:
     base = spark.read.parquet(f"{table}/base")
     try:
         changes = spark.read.schema(CALLS_SCHEMA).parquet(f"{table}/changes")
-    except AnalysisException:
-        # No micro-batch has been applied yet.
-        return base
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return base  # no micro-batch has been applied yet
     return merge_versions(base, changes.select(*base.columns))
 
 

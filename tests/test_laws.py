@@ -201,3 +201,20 @@ def test_change_log_matches_row_by_row_diff(spark, odd):
             if text(p[c]) != text(v[c]):
                 want.add((v.row_id, v.data_as_of, c, text(p[c]), text(v[c])))
     assert got == sorted(want)
+
+
+def test_quarantine_of_tables_without_rows_of_a_kind(spark, sf001, scratch):
+    c = read_calls(spark, sf001)
+    reason = quality.call_rejection_reason(c)
+    for name, part in (("none", c.limit(0)), ("valid", reason.filter("reason IS NULL").drop("reason")), ("invalid", reason.filter("reason IS NOT NULL").drop("reason"))):
+        res = quality.quarantine_calls(part, f"{scratch}/{name}")
+        assert (res.n_valid, res.n_quarantined) == (part.count() * (name == "valid"), part.count() * (name == "invalid"))
+        assert quality.read_clean(spark, res).count() == res.n_valid
+        assert quality.read_quarantine(spark, res).count() == res.n_quarantined
+
+
+def test_date_text_with_a_final_line_break_is_no_date(spark):
+    from dispatchscope.functions.timestamps import parse_date
+
+    df = spark.createDataFrame([("01/02/2016\n",), ("01/02/2016",)], "d string")
+    assert [r[0] is None for r in df.select(parse_date("d")).collect()] == [True, False]

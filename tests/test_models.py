@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from dispatchscope.functions.timestamps import parse_date
@@ -17,6 +16,7 @@ def test_daily_counts_are_dense_and_complete(spark, sf001):
     c = read_calls(spark, sf001)
     daily = forecast.daily_battalion_calls(c).toPandas()
     for _, g in daily.groupby("battalion"):
+        assert g.call_date.max() == daily.call_date.max()
         span = (g.call_date.max() - g.call_date.min()).days + 1
         assert len(g) == span == g.call_date.nunique()
     direct = (c.filter("battalion IS NOT NULL")
@@ -25,25 +25,44 @@ def test_daily_counts_are_dense_and_complete(spark, sf001):
     assert daily.n_calls.sum() == direct
 
 
-def test_forecast_matches_pandas(spark, sf001):
-    c = read_calls(spark, sf001)
-    daily = forecast.daily_battalion_calls(c).toPandas()
-    origin = daily.call_date.max()
-    got = forecast.call_volume_forecast(c, horizon=14, weeks=8).toPandas()
-    window = daily[(daily.call_date <= origin) & (daily.call_date > origin - dt.timedelta(days=56))].copy()
-    window["weekday"] = window.call_date.map(lambda d: d.isoweekday())
-    level = window.groupby("battalion").n_calls.mean()
-    rows = []
-    for (b, wd), g in window.groupby(["battalion", "weekday"]):
-        expected = (g.n_calls.sum() + 8 * level[b]) / (len(g) + 8)
-        for k in range(1, 15):
-            day = origin + dt.timedelta(days=k)
-            if day.isoweekday() == wd:
-                rows.append((b, day, expected))
-    want = pd.DataFrame(rows, columns=["battalion", "forecast_date", "expected_calls"])
-    merged = got.merge(want, on=["battalion", "forecast_date"], suffixes=("", "_want"))
-    assert len(merged) == len(got) == len(want)
-    assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(merged.expected_calls, merged.expected_calls_want))
+def made_calls(spark, rows):
+    """Calls made up for a test: (call_number, battalion, call_date)."""
+    return spark.createDataFrame(rows, "call_number long, battalion string, call_date string")
+
+
+def test_battalion_that_stopped_gets_zero_days(spark):
+    rows = [(1, "B01", "01/01/2019"), (2, "B01", "01/02/2019"), (3, "B02", "01/01/2019"), (4, "B02", "01/08/2019")]
+    got = {(r.battalion, r.call_date.day): r.n_calls for r in forecast.daily_battalion_calls(made_calls(spark, rows)).collect()}
+    assert got == {("B01", d): int(d <= 2) for d in range(1, 9)} | {("B02", d): int(d in (1, 8)) for d in range(1, 9)}
+
+
+def test_forecast_weights_the_whole_history(spark):
+    # Fridays 28 and 0 days before the last date: 4 calls, then 1; no other calls.
+    rows = [(i, "B01", "01/04/2019") for i in range(4)] + [(9, "B01", "02/01/2019")]
+    got = {r.weekday: r for r in forecast.call_volume_forecast(made_calls(spark, rows), horizon=7, half_life=4).collect()}
+    weights = [0.5 ** (age / 28) for age in range(29)]
+    level = (4 * weights[28] + 1) / sum(weights)
+    friday = sum(weights[::7])
+    assert got[5].n_history_days == 5 and got[5].forecast_date == dt.date(2019, 2, 8)
+    assert math.isclose(got[5].expected_calls, (4 * weights[28] + 1 + 4 * level) / (friday + 4))
+    assert math.isclose(got[1].expected_calls, 4 * level / (sum(weights[4::7]) + 4))
+
+
+def test_projected_distances_match_great_circle_distances(spark):
+    places = [(37.70, -122.50), (37.71, -122.50), (37.80, -122.38), (37.75, -122.45)]
+    rows = [(i, "A", f"({lat}, {lon})") for i, (lat, lon) in enumerate(places)]
+    points = {r.call_number: r for r in hotspots.call_points(spark.createDataFrame(rows, "call_number long, neighborhood string, location string")).collect()}
+    for i, a in enumerate(places):
+        for j, b in enumerate(places[:i]):
+            (p, q), (r, s) = map(lambda x: map(math.radians, x), (a, b))
+            arc = 6371.0 * math.acos(math.sin(p) * math.sin(r) + math.cos(p) * math.cos(r) * math.cos(q - s))
+            assert math.isclose(math.dist((points[i].x, points[i].y), (points[j].x, points[j].y)), arc, rel_tol=0.01)
+
+
+def test_call_keeps_its_hour_when_one_receipt_time_is_malformed(spark, sf001):
+    one = read_calls(spark, sf001).filter("call_type = 'Medical Aid'").limit(1).drop("received_dttm", "call_date")
+    rows = one.crossJoin(spark.createDataFrame([("N/A",), ("03/04/2016 05:06:07 PM",)], "received_dttm string")).withColumn("call_date", F.lit("03/04/2016"))
+    assert transport.medical_call_examples(rows).first().hour == "17"
 
 
 def test_forecast_held_out_error_near_flat_baseline(spark, data_root):

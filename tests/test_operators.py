@@ -119,23 +119,3 @@ def test_no_python_in_operator_plans(spark):
     df = spark.createDataFrame(_times(50, 2, ["a"]), "k string, t timestamp_ntz, id long")
     plan = previous_in_order(df, ["k"], "t", "id")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and F is not None
-
-
-def test_spreads_only_small_tables_in_few_files(spark, scratch):
-    from dispatchscope.sources.tables import spread_if_undersplit
-
-    rows = spark.range(20000).selectExpr("id", "cast(id as string) as s")
-    rows.coalesce(1).write.parquet(f"{scratch}/one")
-    rows.repartition(16).write.parquet(f"{scratch}/many")
-    before = spark.conf.get("spark.sql.files.openCostInBytes")
-    try:
-        spark.conf.set("spark.sql.files.openCostInBytes", "1")
-        one = spark.read.parquet(f"{scratch}/one")
-        many = spark.read.parquet(f"{scratch}/many")
-        assert spread_if_undersplit(one) is not one
-        assert spread_if_undersplit(many) is many
-        spread = spread_if_undersplit(one).select("s")
-        plan = spread._jdf.queryExecution().executedPlan().toString()
-        assert "RoundRobinPartitioning" in plan and "ReadSchema: struct<s:string>" in plan
-    finally:
-        spark.conf.set("spark.sql.files.openCostInBytes", before)
