@@ -28,9 +28,9 @@ from dispatchscope.llm.vocabulary import read_ranks, tokens_by_rank
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct stretches of text that a worker remembers with their ids.
-MOST_STRETCHES = 600_000
+MOST_STRETCHES = 350_000
 #: Text for which new stretches are gathered before their merges are replayed.
-GATHER_BYTES = 24 << 20
+GATHER_BYTES = 8 << 20
 _NONE = np.int32(2**31 - 1)
 
 
