@@ -19,7 +19,7 @@ from dispatchscope.llm.tables import read_documents
 from dispatchscope.sources.storage import new_run_dir
 
 #: Bytes of a passage that is removed where it occurs again: less than 50 words usually take.
-PASSAGE_BYTES = 200
+PASSAGE_BYTES = 240
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
