@@ -1,11 +1,16 @@
-"""Typing of raw exports: date texts become timestamps."""
+"""Typing of raw exports: date texts become timestamps.
+
+The questions take raw and typed tables alike: ``time_of``, ``call_year_of`` and
+``called_in`` use the parsed columns where a table has them and parse the texts
+where it doesn't.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchscope.functions.timestamps import parse_date, parse_datetime
+from dispatchscope.functions.timestamps import in_year, parse_date, parse_datetime
 from dispatchscope.schema import (
     CALL_DATE_COLUMNS,
     CALL_DATETIME_COLUMNS,
@@ -42,3 +47,27 @@ def typed_calls(calls: DataFrame) -> DataFrame:
 def typed_incidents(incidents: DataFrame) -> DataFrame:
     """Incident reports with four parsed timestamps in place of their texts."""
     return normalize_timestamps(incidents, INCIDENT_DATE_COLUMNS, INCIDENT_DATETIME_COLUMNS)
+
+
+_DATES = CALL_DATE_COLUMNS | INCIDENT_DATE_COLUMNS
+_DATETIMES = CALL_DATETIME_COLUMNS | INCIDENT_DATETIME_COLUMNS
+
+
+def time_of(df: DataFrame, name: str) -> Column:
+    """The time that the export's column ``name`` holds, from a raw or typed table."""
+    typed = (_DATES | _DATETIMES)[name]
+    if typed in df.columns:
+        return F.col(typed)
+    return parse_date(name) if name in _DATES else parse_datetime(name)
+
+
+def call_year_of(calls: DataFrame) -> Column:
+    """Calendar year of the call date, from raw or typed calls."""
+    return F.col("call_year") if "call_year" in calls.columns else F.year(time_of(calls, "call_date"))
+
+
+def called_in(calls: DataFrame, year: int) -> Column:
+    """Whether a call's date is in ``year``; on calls saved by year only that folder is read."""
+    if "call_year" in calls.columns:
+        return F.col("call_year") == year
+    return in_year(time_of(calls, "call_date"), year)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchscope.functions.text import normalize_address
-from dispatchscope.functions.timestamps import parse_date, parse_datetime
 from dispatchscope.operators.explore import ranked_within
 from dispatchscope.operators.graph import connected_components
 from dispatchscope.operators.ordered import previous_in_order, running_sum
+from dispatchscope.operators.typing import call_year_of, time_of
 from dispatchscope.plans.sqltext import address_sql, datetime_sql, year_sql
 from dispatchscope.sources.tables import read_calls
 
@@ -24,7 +24,7 @@ def calls_at_addresses(calls: DataFrame) -> DataFrame:
     receipt time there (null when none parses)."""
     return (
         calls.select(normalize_address("address").alias("address"), "call_number",
-                     parse_datetime("received_dttm").alias("t"))
+                     time_of(calls, "received_dttm").alias("t"))
         .filter(F.col("address").isNotNull())
         .groupBy("address", "call_number")
         .agg(F.min("t").alias("t"))
@@ -73,7 +73,7 @@ REPEAT_ADDRESS_CALLS_SQL = (
 def top_addresses_by_year(calls: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` addresses with most distinct calls in each call year."""
     rows = calls.select(
-        F.year(parse_date("call_date")).alias("call_year"),
+        call_year_of(calls).alias("call_year"),
         normalize_address("address").alias("address"),
         "call_number",
     ).filter(F.col("call_year").isNotNull() & F.col("address").isNotNull())

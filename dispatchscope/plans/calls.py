@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.functions.timestamps import in_year, parse_date, parse_datetime
 from dispatchscope.operators.explore import distinct_values, frequency, ranked_within, top_k
+from dispatchscope.operators.typing import call_year_of, called_in, time_of
 from dispatchscope.plans.sqltext import date_sql, datetime_sql, year_sql
 from dispatchscope.sources.tables import read_calls
 
@@ -22,7 +22,7 @@ _YEAR = year_sql("call_date")
 
 
 def _year(df: DataFrame) -> DataFrame:
-    return df.withColumn("call_year", F.year(parse_date("call_date")))
+    return df.withColumn("call_year", call_year_of(df))
 
 
 def call_types(calls: DataFrame) -> DataFrame:
@@ -67,11 +67,9 @@ YEARS_COVERED_SQL = f"SELECT DISTINCT {_YEAR} AS call_year FROM service_calls OR
 
 
 def _recent(calls: DataFrame, year: int, from_day: int) -> DataFrame:
-    day = parse_date("call_date")
     return (
-        calls.select(day.alias("d"))
-        .filter(in_year(F.col("d"), year))
-        .select(F.dayofyear("d").alias("day_of_year"))
+        calls.filter(called_in(calls, year))
+        .select(F.dayofyear(time_of(calls, "call_date")).alias("day_of_year"))
         .filter(F.col("day_of_year") >= from_day)
     )
 
@@ -110,7 +108,7 @@ RECENT_DAILY_CALLS_SQL = (
 
 def top_neighborhoods(calls: DataFrame, year: int = 2015, k: int = 15) -> DataFrame:
     """Neighborhoods ranked by calls in ``year``; the null group counts 0."""
-    rows = calls.filter(in_year(parse_date("call_date"), year))
+    rows = calls.filter(called_in(calls, year))
     counts = frequency(rows, ["neighborhood"], "n_calls", count_nulls=False)
     return top_k(counts, "neighborhood", "n_calls", k)
 
@@ -179,7 +177,7 @@ CALLS_BY_TYPE_GROUP_SQL = (
 
 def daily_call_volume(calls: DataFrame) -> DataFrame:
     """Dispatch rows and distinct calls per call date."""
-    day = F.to_date(parse_date("call_date")).alias("call_date")
+    day = F.to_date(time_of(calls, "call_date")).alias("call_date")
     return (
         calls.select(day, "call_number")
         .filter(F.col("call_date").isNotNull())
@@ -202,7 +200,7 @@ DAILY_CALL_VOLUME_SQL = (
 def busiest_days(calls: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` dates with most distinct calls, ties to the earlier date."""
     per_day = (
-        calls.select(F.to_date(parse_date("call_date")).alias("call_date"), "call_number")
+        calls.select(F.to_date(time_of(calls, "call_date")).alias("call_date"), "call_number")
         .filter(F.col("call_date").isNotNull())
         .groupBy("call_date")
         .agg(F.count_distinct("call_number").alias("n_calls"))
@@ -227,7 +225,7 @@ BUSIEST_DAYS_SQL = (
 
 def hourly_weekday_profile(calls: DataFrame) -> DataFrame:
     """Distinct calls per weekday (1 = Monday) and hour of the received time."""
-    t = parse_datetime("received_dttm")
+    t = time_of(calls, "received_dttm")
     return (
         calls.select(t.alias("t"), "call_number")
         .filter(F.col("t").isNotNull())
@@ -249,7 +247,7 @@ HOURLY_WEEKDAY_PROFILE_SQL = (
 
 def calls_by_battalion_month(calls: DataFrame) -> DataFrame:
     """Distinct calls and dispatches per battalion and month of the call date."""
-    month = F.trunc(F.to_date(parse_date("call_date")), "month").alias("month")
+    month = F.trunc(F.to_date(time_of(calls, "call_date")), "month").alias("month")
     return (
         calls.select("battalion", month, "call_number", "row_id")
         .filter(F.col("month").isNotNull())
@@ -271,7 +269,7 @@ CALLS_BY_BATTALION_MONTH_SQL = (
 
 def watch_shift_volume(calls: DataFrame) -> DataFrame:
     """Distinct calls and dispatches per shift day (watch date) and battalion."""
-    shift = F.to_date(parse_date("watch_date")).alias("watch_date")
+    shift = F.to_date(time_of(calls, "watch_date")).alias("watch_date")
     return (
         calls.select(shift, "battalion", "call_number", "row_id")
         .filter(F.col("watch_date").isNotNull())
@@ -415,7 +413,7 @@ def multi_alarm_calls(calls: DataFrame, min_alarms: int = 2) -> DataFrame:
     per_call = calls.groupBy("call_number").agg(
         F.max("number_of_alarms").alias("max_alarms"),
         F.count_distinct("unit_id").alias("n_units"),
-        F.min(parse_datetime("received_dttm")).alias("first_received"),
+        F.min(time_of(calls, "received_dttm")).alias("first_received"),
     )
     return per_call.filter(F.col("max_alarms") >= min_alarms)
 
@@ -501,7 +499,7 @@ def transport_rate_by_neighborhood(calls: DataFrame) -> DataFrame:
         "neighborhood",
         "call_year",
         "call_number",
-        F.when(parse_datetime("transport_dttm").isNotNull(), F.col("call_number")).alias("_moved"),
+        F.when(time_of(calls, "transport_dttm").isNotNull(), F.col("call_number")).alias("_moved"),
     )
     out = rows.groupBy("neighborhood", "call_year").agg(
         F.count_distinct("call_number").alias("n_medical_calls"),
@@ -532,7 +530,7 @@ def rolling_7day_calls_by_neighborhood(calls: DataFrame, days: int = 7) -> DataF
     are kept. The spread is a fixed factor, and every shuffle key includes
     the call number, so a busy neighborhood is spread over many tasks.
     """
-    day = F.to_date(parse_date("call_date"))
+    day = F.to_date(time_of(calls, "call_date"))
     base = (
         calls.filter(F.col("neighborhood").isNotNull())
         .select("neighborhood", day.alias("d"), "call_number")

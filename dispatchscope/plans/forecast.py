@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.functions.timestamps import parse_date
+from dispatchscope.operators.typing import time_of
 from dispatchscope.sources.tables import read_calls
 
 
 def daily_battalion_calls(calls: DataFrame) -> DataFrame:
     """Distinct calls per (battalion, call date), days without calls filled with 0
     from each battalion's first call date to the last one of all."""
-    day = F.to_date(parse_date("call_date")).alias("call_date")
+    day = F.to_date(time_of(calls, "call_date")).alias("call_date")
     counts = (
         calls.filter(F.col("battalion").isNotNull())
         .select("battalion", day, "call_number")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchscope.functions.text import situation_code
-from dispatchscope.functions.timestamps import minutes_between, parse_date, parse_datetime
+from dispatchscope.functions.timestamps import minutes_between
+from dispatchscope.operators.typing import time_of
 from dispatchscope.operators.versions import latest_by
 from dispatchscope.plans.sqltext import LATEST_REPORTS_SQL, date_sql, datetime_sql, minutes_sql, situation_sql
 from dispatchscope.sources.parquet import write_parquet
@@ -65,7 +66,7 @@ CASUALTIES_BY_SITUATION_CODE_SQL = (
 def situation_trend_by_year(incidents: DataFrame) -> DataFrame:
     """Distinct incidents per incident year and situation code, on current reports."""
     cur = latest_reports(incidents).select(
-        F.year(parse_date("incident_date")).alias("incident_year"),
+        F.year(time_of(incidents, "incident_date")).alias("incident_year"),
         situation_code("primary_situation").alias("situation_code"),
         "incident_number",
     ).filter(F.col("incident_year").isNotNull())
@@ -89,7 +90,7 @@ def incident_duration_by_situation(incidents: DataFrame) -> DataFrame:
     """Exact median and 90th-percentile minutes from alarm to close per situation code."""
     cur = latest_reports(incidents).select(
         situation_code("primary_situation").alias("situation_code"),
-        minutes_between(parse_datetime("alarm_dttm"), parse_datetime("close_dttm")).alias("minutes"),
+        minutes_between(time_of(incidents, "alarm_dttm"), time_of(incidents, "close_dttm")).alias("minutes"),
     ).filter(F.col("minutes") >= 0)
     out = cur.groupBy("situation_code").agg(
         F.count(F.lit(1)).alias("n"), F.percentile("minutes", [0.5, 0.9]).alias("_q")
@@ -118,7 +119,7 @@ _RESOURCES = (
 
 def incident_resources_by_year(incidents: DataFrame) -> DataFrame:
     """Current reports and the crews and units they committed, per incident year."""
-    cur = latest_reports(incidents).withColumn("incident_year", F.year(parse_date("incident_date")))
+    cur = latest_reports(incidents).withColumn("incident_year", F.year(time_of(incidents, "incident_date")))
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _RESOURCES]
     return cur.filter(F.col("incident_year").isNotNull()).groupBy("incident_year").agg(
         F.count(F.lit(1)).alias("n_reports"), *sums
@@ -138,7 +139,7 @@ INCIDENT_RESOURCES_BY_YEAR_SQL = (
 
 def losses_by_neighborhood_year(incidents: DataFrame) -> DataFrame:
     """Current reports and summed loss estimates per neighborhood and incident year."""
-    cur = latest_reports(incidents).withColumn("incident_year", F.year(parse_date("incident_date")))
+    cur = latest_reports(incidents).withColumn("incident_year", F.year(time_of(incidents, "incident_date")))
     return cur.filter(F.col("incident_year").isNotNull()).groupBy("neighborhood_district", "incident_year").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.sum("estimated_property_loss").cast("bigint").alias("property_loss"),

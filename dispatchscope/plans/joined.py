@@ -17,14 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.functions.timestamps import in_year, parse_date
 from dispatchscope.operators.explore import numeric_profile, ranked_within, top_k
+from dispatchscope.operators.typing import called_in
 from dispatchscope.plans.sqltext import date_sql
 from dispatchscope.sources.tables import read_calls, read_incidents
 
 
 def _calls_in_year(calls: DataFrame, year: int) -> DataFrame:
-    return calls.filter(in_year(parse_date("call_date"), year))
+    return calls.filter(called_in(calls, year))
 
 
 def _pair_counts(calls_side: DataFrame, reports_side: DataFrame, call_keys: Sequence[str],

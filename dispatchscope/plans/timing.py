@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.functions.timestamps import minutes_between, parse_date, parse_datetime
+from dispatchscope.functions.timestamps import minutes_between
 from dispatchscope.operators.ordered import max_running_sum
+from dispatchscope.operators.typing import call_year_of, time_of
 from dispatchscope.plans.sqltext import date_sql, datetime_sql, minutes_sql, year_sql
 from dispatchscope.sources.tables import read_calls
 
@@ -27,8 +28,8 @@ def _first_unit_response(calls: DataFrame) -> DataFrame:
         "row_id",
         "neighborhood",
         "final_priority",
-        F.year(parse_date("call_date")).alias("call_year"),
-        minutes_between(parse_datetime("received_dttm"), parse_datetime("on_scene_dttm")).alias("minutes"),
+        call_year_of(calls).alias("call_year"),
+        minutes_between(time_of(calls, "received_dttm"), time_of(calls, "on_scene_dttm")).alias("minutes"),
     )
     return rows.distinct().filter(F.col("call_year").isNotNull() & (F.col("minutes") >= 0))
 
@@ -103,11 +104,11 @@ RESPONSE_TIME_BY_PRIORITY_SQL = (
 def hospital_turnaround_times(calls: DataFrame) -> DataFrame:
     """Median minutes from transport to hospital and hospital to available, per year."""
     transport, hospital, available = (
-        parse_datetime("transport_dttm"), parse_datetime("hospital_dttm"), parse_datetime("available_dttm")
+        time_of(calls, "transport_dttm"), time_of(calls, "hospital_dttm"), time_of(calls, "available_dttm")
     )
     rows = calls.select(
         "row_id",
-        F.year(parse_date("call_date")).alias("call_year"),
+        call_year_of(calls).alias("call_year"),
         minutes_between(transport, hospital).alias("to_hospital"),
         minutes_between(hospital, available).alias("turnaround"),
     ).distinct().filter(F.col("call_year").isNotNull())
@@ -142,7 +143,7 @@ HOSPITAL_TURNAROUND_TIMES_SQL = (
 
 def late_arrival_report(calls: DataFrame) -> DataFrame:
     """How long after receipt dispatch rows reached the export, bucketed per year."""
-    received = parse_datetime("received_dttm")
+    received = time_of(calls, "received_dttm")
     rows = calls.select(
         "row_id",
         F.year(received).alias("call_year"),
@@ -179,10 +180,10 @@ def first_unit_on_scene(calls: DataFrame) -> DataFrame:
 
     ``min(struct(time, unit))`` is an ordinary aggregate, combined map-side.
     """
-    on_scene = parse_datetime("on_scene_dttm")
+    on_scene = time_of(calls, "on_scene_dttm")
     per_call = calls.groupBy("call_number").agg(
         F.min(F.when(on_scene.isNotNull(), F.struct(on_scene.alias("t"), F.col("unit_id").alias("u")))).alias("_first"),
-        F.min(parse_datetime("received_dttm")).alias("_received"),
+        F.min(time_of(calls, "received_dttm")).alias("_received"),
     )
     return per_call.filter(F.col("_first").isNotNull()).select(
         "call_number",
@@ -206,12 +207,12 @@ FIRST_UNIT_ON_SCENE_SQL = (
 
 def unit_workload(calls: DataFrame) -> DataFrame:
     """Per unit and call year: dispatches, arrivals on scene, hours committed."""
-    dispatch, available = parse_datetime("dispatch_dttm"), parse_datetime("available_dttm")
+    dispatch, available = time_of(calls, "dispatch_dttm"), time_of(calls, "available_dttm")
     rows = calls.select(
         "unit_id",
         "row_id",
-        F.year(parse_date("call_date")).alias("call_year"),
-        parse_datetime("on_scene_dttm").isNotNull().alias("arrived"),
+        call_year_of(calls).alias("call_year"),
+        time_of(calls, "on_scene_dttm").isNotNull().alias("arrived"),
         (F.timestamp_diff("SECOND", dispatch, available) / F.lit(3600.0)).alias("hours"),
     ).filter(F.col("call_year").isNotNull()).distinct()
     return rows.groupBy("unit_id", "call_year").agg(
@@ -243,7 +244,7 @@ def unit_overlapping_dispatches(calls: DataFrame) -> DataFrame:
     (unit, hour) with the earlier hours' totals carried in, so a busy unit is
     spread over many tasks.
     """
-    dispatch, available = parse_datetime("dispatch_dttm"), parse_datetime("available_dttm")
+    dispatch, available = time_of(calls, "dispatch_dttm"), time_of(calls, "available_dttm")
     intervals = (
         calls.select("unit_id", "row_id", dispatch.alias("s"), available.alias("e"))
         .distinct()

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchscope.functions.timestamps import parse_date, parse_datetime
+from dispatchscope.operators.typing import call_year_of, time_of
 from dispatchscope.sources.tables import read_calls
 
 CATEGORICAL = ["call_type", "original_priority", "final_priority", "hour", "weekday", "neighborhood", "battalion"]
@@ -29,7 +29,7 @@ CATEGORICAL = ["call_type", "original_priority", "final_priority", "hour", "week
 def medical_call_examples(calls: DataFrame) -> DataFrame:
     """One row per medical call: label, call year and categorical features (as text)."""
     medical = calls.filter(F.lower(F.trim("call_type")) == "medical aid")
-    received = parse_datetime("received_dttm")
+    received = time_of(calls, "received_dttm")
     first = F.struct(
         received.isNull().alias("unknown"),  # a row without a readable time comes last
         received.alias("t"),
@@ -38,8 +38,8 @@ def medical_call_examples(calls: DataFrame) -> DataFrame:
     )
     per_call = medical.groupBy("call_number").agg(
         F.min(first).alias("f"),
-        F.max(parse_datetime("transport_dttm").isNotNull().cast("int")).alias("label"),
-        F.min(F.year(parse_date("call_date"))).alias("call_year"),
+        F.max(time_of(calls, "transport_dttm").isNotNull().cast("int")).alias("label"),
+        F.min(call_year_of(calls)).alias("call_year"),
     )
     return per_call.filter(F.col("call_year").isNotNull()).select(
         "call_number",
