@@ -88,16 +88,14 @@ def integer_columns(df: DataFrame) -> list[str]:
 
 
 def quantile_bracket_aggs(quantiles: Sequence[float], accuracy: int = 100_000) -> list:
-    """Aggregates ``exact_quantiles`` needs per column (``n``, ``_min``, ``_max``,
-    ``_b``), to be computed in an aggregation the caller runs anyway."""
+    """Aggregates ``exact_quantiles`` needs per column (``n`` and ``_b``), to be
+    computed in an aggregation the caller runs anyway."""
     delta = 2.0 / accuracy
     probes = []
     for q in quantiles:
         probes += [max(0.0, q - delta), min(1.0, q + delta)]
     return [
         F.count("v").alias("n"),
-        F.min("v").alias("_min"),
-        F.max("v").alias("_max"),
         F.percentile_approx("v", probes, accuracy).alias("_b"),
     ]
 
@@ -109,52 +107,36 @@ def exact_quantiles(
 
     ``long`` holds ``(col_name, v)`` with ``v`` a non-null double. No task
     holds all values of a column: an approximate sketch (rank error at most
-    ``n / accuracy``) gives, per quantile, a bracket ``[lo, hi]`` certain to
-    contain the two ranks to interpolate; one more pass counts the values
-    below each bracket and, per distinct value, those inside it (about
-    ``4 n / accuracy`` of them), which are then ranked.
-    Columns with fewer than ``4 * accuracy`` values use their whole range as
-    the bracket. ``stats`` may hold the per-column aggregates of
-    ``quantile_bracket_aggs`` when the caller computes them already. Returns
-    ``(col_name, qi, value)`` with ``qi`` the index in ``quantiles``.
+    ``n / accuracy``) gives, per quantile, a bracket ``[lo, hi]`` that holds the
+    two ranks to interpolate or lies next to them. One more pass counts, per
+    distinct value, those inside it (about ``4 n / accuracy`` of them), and of
+    the others keeps the count and the value nearest to the bracket on either
+    side; these few are then ranked. ``stats`` may hold the per-column
+    aggregates of ``quantile_bracket_aggs`` when the caller computes them
+    already. Returns ``(col_name, qi, value)`` with ``qi`` the index in
+    ``quantiles``.
     """
     if stats is None:
         stats = long.groupBy("col_name").agg(*quantile_bracket_aggs(quantiles, accuracy))
     stats = stats.filter(F.col("n") > 0)
-    small = F.col("n") < 4 * accuracy
-    bounds = stats.select(
-        "col_name",
-        "n",
-        *[
-            c
-            for i in range(len(quantiles))
-            for c in (
-                F.when(small, F.col("_min")).otherwise(F.col("_b")[2 * i]).alias(f"lo{i}"),
-                F.when(small, F.col("_max")).otherwise(F.col("_b")[2 * i + 1]).alias(f"hi{i}"),
-            )
-        ],
-    )
     # One row per column: its size is bounded by the number of columns.
-    tagged = long.join(F.broadcast(bounds), "col_name")
-    # Per quantile a value is below its bracket (kept as a null marker, so the
-    # count below becomes one row), inside it (kept), or above it (dropped).
-    marks = F.array(*[
-        F.when(F.col("v") < F.col(f"lo{i}"), F.struct(F.lit(i).alias("qi"), F.lit(None).cast("double").alias("v")))
-        .when(F.col("v") <= F.col(f"hi{i}"), F.struct(F.lit(i).alias("qi"), F.col("v").alias("v")))
+    tagged = long.join(F.broadcast(stats.select("col_name", "n", "_b")), "col_name")
+    sides = [
+        F.when(F.col("v") < F.col("_b")[2 * i], -1).when(F.col("v") > F.col("_b")[2 * i + 1], 1).otherwise(0)
         for i in range(len(quantiles))
+    ]
+    marks = F.array(*[
+        F.struct(F.lit(i).alias("qi"), side.alias("side"), F.when(side == 0, F.col("v")).alias("inside"))
+        for i, side in enumerate(sides)
     ])
     slices = (
-        tagged.select("col_name", "n", F.explode(F.filter(marks, lambda x: x.isNotNull())).alias("m"))
-        .groupBy("col_name", "n", F.col("m.qi").alias("qi"), F.col("m.v").alias("v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    # The below marker sorts first, so the running count gives global ranks.
-    w = (
-        Window.partitionBy("col_name", "qi")
-        .orderBy(F.col("v").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        tagged.select("col_name", "n", "v", F.explode(marks).alias("m"))
+        .groupBy("col_name", "n", F.col("m.qi").alias("qi"), F.col("m.side").alias("side"), "m.inside")
+        .agg(F.count(F.lit(1)).alias("_c"), F.min("v").alias("_least"), F.max("v").alias("_most"))
+        .withColumn("v", F.when(F.col("side") < 0, F.col("_most")).otherwise(F.col("_least")))
     )
-    ranked = slices.withColumn("_end", F.sum("_c").over(w)).filter(F.col("v").isNotNull())
+    w = Window.partitionBy("col_name", "qi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = slices.withColumn("_end", F.sum("_c").over(w))
     qlit = F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("qi") + 1)
     h = (F.col("n") - 1) * qlit
     first = F.col("_end") - F.col("_c")

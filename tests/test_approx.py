@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from dispatchscope.functions.text import normalize_address
@@ -69,3 +70,18 @@ def test_exact_quantiles_match_numpy_with_narrow_brackets(spark):
     for k, vs in values.items():
         for i, q in enumerate(qs):
             assert abs(got[(k, i)] - float(np.quantile(vs, q))) < 1e-9
+
+
+def test_exact_quantiles_of_few_values_need_no_other_path(spark):
+    import numpy as np
+
+    from dispatchscope.operators.explore import exact_quantiles
+
+    rnd = np.random.default_rng(6)
+    values = {f"{n}-{top}": rnd.integers(0, top, n).astype(float) for n in range(1, 13) for top in (3, 1000)}
+    df = spark.createDataFrame([(k, float(v)) for k, vs in values.items() for v in vs], "col_name string, v double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    for accuracy in (10, 100_000):
+        got = {(r.col_name, r.qi): r.value for r in exact_quantiles(df, qs, accuracy=accuracy).collect()}
+        want = {(k, i): float(np.quantile(vs, q)) for k, vs in values.items() for i, q in enumerate(qs)}
+        assert got == pytest.approx(want, abs=1e-9)
