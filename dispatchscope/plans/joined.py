@@ -72,10 +72,10 @@ MATCHED_CALL_COUNT_SQL = (
 def neighborhood_matched_calls(calls: DataFrame, incidents: DataFrame, year: int = 2015,
                                names: Sequence[str] = ("Lantern Row", "Harbor Terrace")) -> DataFrame:
     """Joined pairs in ``year`` for each named neighborhood; a name without pairs scores 0."""
-    spark = calls.sparkSession
     chosen = _calls_in_year(calls, year).filter(F.col("neighborhood").isin(list(names)))
     pairs = _pair_counts(chosen, incidents, ["neighborhood"], [])
-    wanted = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "neighborhood string")
+    listed = F.array(*(F.lit(n) for n in dict.fromkeys(names))).cast("array<string>")
+    wanted = calls.sparkSession.range(1).select(F.explode(listed).alias("neighborhood"))
     return wanted.join(pairs, "neighborhood", "left").select(
         "neighborhood", F.coalesce(F.col("n_calls"), F.lit(0)).cast("bigint").alias("n_calls")
     ).orderBy("neighborhood")

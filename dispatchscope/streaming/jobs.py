@@ -7,8 +7,8 @@ overwrite, so a batch replayed after a failure replaces its own earlier
 attempt; readers resolve the newest value per key across batches.
 
 Stateful operators (running counts without a watermark, seen row ids) keep
-state per key in the checkpoint; for large histories use the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``).
+state per key in the checkpoint. Those that remember every row id hold it in
+RocksDB, on the executors' disks instead of in their heap.
 """
 
 from __future__ import annotations
@@ -42,6 +42,14 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on hold state in RocksDB; a restarted stream keeps the store it began with."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def _changelog_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
@@ -80,6 +88,7 @@ def start_dedupe(spark: SparkSession, landing: str, target: str, checkpoint: str
     """Append each row id's first arrival to ``target``; later copies, before
     or after a restart, are dropped using the row ids kept in state. Every row
     id ever seen is remembered, which is exact however late a copy arrives."""
+    _keep_state_on_disk(spark)
     stream = read_call_stream(spark, landing, max_files_per_trigger)
     return (
         stream.dropDuplicates(["row_id"])
@@ -128,6 +137,7 @@ def start_sliding_hour_counts(spark: SparkSession, landing: str, sink: str, chec
     are de-duplicated in state first, then counted per window; late rows
     update their windows.
     """
+    _keep_state_on_disk(spark)
     stream = read_call_stream(spark, landing, max_files_per_trigger)
     rows = (
         stream.select("row_id", "neighborhood", parse_datetime("received_dttm").alias("received"))
