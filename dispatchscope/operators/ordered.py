@@ -82,6 +82,24 @@ def running_sum(
     return out.withColumn(name, F.col("_offset") + F.col("_run")).drop("_bucket", "_run", "_offset")
 
 
+def running_max(df: DataFrame, keys: Sequence[str], ts: str, value: str, name: str = "latest",
+                bucket_unit: str = "hour") -> DataFrame:
+    """Add, per row, the greatest ``value`` among the key's rows up to and
+    including those at its ``ts``; nulls count as absent.
+
+    With a struct that starts with the time, this is the latest of the rows
+    that hold one: an as-of join after a union. Rows with null ``ts`` must be
+    removed beforehand.
+    """
+    staged = df.withColumn("_bucket", F.date_trunc(bucket_unit, F.col(ts)))
+    staged = staged.withColumn("_run", F.max(value).over(Window.partitionBy(*keys, "_bucket").orderBy(ts)))
+    peaks = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_peak"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = peaks.withColumn("_carry", F.max("_peak").over(earlier)).drop("_peak")
+    out = staged.join(carry, [*keys, "_bucket"], "left")
+    return out.withColumn(name, F.coalesce("_run", "_carry")).drop("_bucket", "_run", "_carry")
+
+
 def max_running_sum(
     events: DataFrame,
     keys: Sequence[str],

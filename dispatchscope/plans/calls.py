@@ -53,6 +53,30 @@ CALLS_BY_TYPE_SQL = (
 )
 
 
+def call_types_normalized(calls: DataFrame) -> DataFrame:
+    """Rows per call type regardless of case and surrounding white space, with
+    the stored spellings merged into each, ascending.
+
+    Rows are first counted per spelling, so the lists gather spellings, not rows.
+    """
+    spelled = frequency(calls, ["call_type"], "n").withColumnRenamed("call_type", "stored")
+    plain = F.lower(F.btrim("stored", F.lit(" \t\n\r\x0b\f")))
+    return spelled.groupBy(plain.alias("call_type")).agg(
+        F.sum("n").alias("n_rows"), F.sort_array(F.collect_list("stored")).alias("spellings")
+    )
+
+
+def run_call_types_normalized(spark: SparkSession, root: str) -> DataFrame:
+    return call_types_normalized(read_calls(spark, root))
+
+
+CALL_TYPES_NORMALIZED_SQL = (
+    "SELECT lower(regexp_replace(call_type, '^\\s+|\\s+$', '', 'g')) AS call_type, count(*) AS n_rows, "
+    "coalesce(list_sort(list(DISTINCT call_type) FILTER (call_type IS NOT NULL)), []) AS spellings "
+    "FROM service_calls GROUP BY 1"
+)
+
+
 def years_covered(calls: DataFrame) -> DataFrame:
     """Years of the strictly parsed call date, ascending, a null year first."""
     years = distinct_values(_year(calls), "call_year")

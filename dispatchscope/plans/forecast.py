@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchscope.operators.typing import time_of
+from dispatchscope.plans.sqltext import date_sql
 from dispatchscope.sources.tables import read_calls
 
 
@@ -110,3 +111,48 @@ def forecast_backtest(calls: DataFrame, horizon: int = 28, half_life: float = 26
         F.avg(F.abs(F.col("expected_calls") - F.col("n_calls"))).alias("mae_forecast"),
         F.avg(F.abs(F.col("_flat") - F.col("n_calls"))).alias("mae_flat"),
     )
+
+
+def weekday_forecast(calls: DataFrame, horizon: int = 28, decay: float = 0.95) -> DataFrame:
+    """Per battalion, expected calls on each of the ``horizon`` days after the
+    last call date: the weighted mean of all earlier days of the same weekday.
+
+    The latest such day weighs 1 and each week before it ``decay`` (below 1)
+    times the next; days without calls since the battalion's first count as 0.
+    They add nothing to the sum, and the weights of ``n`` weeks sum to
+    ``(1 - decay^n) / (1 - decay)``, so no row per day is made for them.
+    """
+    counts = (
+        calls.select("battalion", F.to_date(time_of(calls, "call_date")).alias("day"), "call_number")
+        .filter("day IS NOT NULL").groupBy("battalion", "day").agg(F.count_distinct("call_number").alias("n"))
+    )
+    last = counts.select(F.max("day")).scalar()
+    aged = counts.withColumn("age", F.date_diff(last, "day"))
+    weighted = F.col("n") * F.pow(F.lit(float(decay)), F.floor(F.col("age") / 7))
+    # One sum per weekday, by its latest day's distance from the last date of all.
+    sums = [F.sum(F.when(F.col("age") % 7 == i, weighted).otherwise(0.0)) for i in range(7)]
+    history = aged.groupBy("battalion").agg(F.max("age").alias("span"), F.array(*sums).alias("sums"))
+    ahead = history.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    behind = F.pmod(-F.col("ahead"), F.lit(7))
+    weeks = F.floor((F.col("span") - behind) / 7) + 1
+    weights = (1 - F.pow(F.lit(float(decay)), weeks)) / (1 - decay)
+    return ahead.select(
+        "battalion", F.date_add(last, F.col("ahead")).alias("forecast_date"),
+        F.when(weeks > 0, F.get("sums", behind) / weights).alias("expected_calls"),
+    )
+
+
+def run_call_volume_forecast_daily(spark: SparkSession, root: str) -> DataFrame:
+    return weekday_forecast(read_calls(spark, root))
+
+
+CALL_VOLUME_FORECAST_DAILY_SQL = (
+    f"WITH c AS (SELECT coalesce(battalion, '(none)') AS b, CAST({date_sql('call_date')} AS DATE) AS d, call_number "
+    f"FROM service_calls), n AS (SELECT b, d, count(DISTINCT call_number) AS n FROM c WHERE d IS NOT NULL GROUP BY 1, 2), "
+    f"l AS (SELECT max(d) AS last FROM n), h AS (SELECT b, CAST(unnest(range(min(d), (SELECT last FROM l) + INTERVAL 1 DAY, "
+    f"INTERVAL 1 DAY)) AS DATE) AS d FROM n GROUP BY b), f AS (SELECT b, (SELECT last FROM l) + CAST(i AS INTEGER) AS day "
+    f"FROM (SELECT DISTINCT b FROM n), range(1, 29) r(i)), p AS (SELECT f.b, f.day, coalesce(n.n, 0) AS n, h.d, "
+    f"pow(0.95, (max(h.d) OVER (PARTITION BY f.b, f.day) - h.d) / 7) AS w FROM f "
+    f"LEFT JOIN h ON h.b = f.b AND (f.day - h.d) % 7 = 0 LEFT JOIN n ON n.b = h.b AND n.d = h.d) "
+    f"SELECT nullif(b, '(none)') AS battalion, day AS forecast_date, sum(w * n) / sum(w) AS expected_calls FROM p GROUP BY b, day"
+)

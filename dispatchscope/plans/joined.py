@@ -17,9 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchscope.functions.timestamps import minutes_between
 from dispatchscope.operators.explore import numeric_profile, ranked_within, top_k
-from dispatchscope.operators.typing import called_in
-from dispatchscope.plans.sqltext import date_sql
+from dispatchscope.operators.typing import called_in, time_of
+from dispatchscope.plans.sqltext import date_sql, datetime_sql, minutes_sql
 from dispatchscope.sources.tables import read_calls, read_incidents
 
 
@@ -238,3 +239,30 @@ INCIDENT_NEIGHBORHOOD_MISMATCH_SQL = (
     "f.neighborhood_district AS report_neighborhood FROM service_calls c JOIN fire_incidents f "
     "ON c.incident_number = f.incident_number WHERE c.neighborhood <> f.neighborhood_district"
 )
+
+
+def incident_alarm_delay(calls: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Minutes from the first receipt of an incident's calls to its report's alarm.
+
+    The report is that of the smallest exposure number in its newest version;
+    where its alarm time is malformed, the delay is null. A negative delay tells
+    that the clocks of the two systems differ. Each side is one row per incident
+    before the join.
+    """
+    first = calls.groupBy("incident_number").agg(F.min(time_of(calls, "received_dttm")).alias("first_received"))
+    main = F.struct(-F.col("exposure_number").cast("bigint"), F.col("data_as_of"))
+    alarm = incidents.groupBy("incident_number").agg(F.max_by(time_of(incidents, "alarm_dttm"), main).alias("alarm"))
+    return first.join(alarm, "incident_number").withColumn("delay_minutes", minutes_between("first_received", "alarm"))
+
+
+def run_incident_alarm_delay(spark: SparkSession, root: str) -> DataFrame:
+    return incident_alarm_delay(read_calls(spark, root), read_incidents(spark, root))
+
+
+INCIDENT_ALARM_DELAY_SQL = (
+    f"WITH c AS (SELECT incident_number, min({datetime_sql('received_dttm')}) AS first_received FROM service_calls "
+    f"GROUP BY 1), r AS (SELECT incident_number, {datetime_sql('alarm_dttm')} AS alarm FROM fire_incidents "
+    f"QUALIFY row_number() OVER (PARTITION BY incident_number ORDER BY exposure_number NULLS LAST, "
+    f"data_as_of DESC NULLS LAST) = 1) SELECT incident_number, first_received, alarm, "
+    f"{minutes_sql('first_received', 'alarm')} AS delay_minutes FROM c JOIN r USING (incident_number)"
+)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dispatchscope.operators.versions import merge_versions
+from dispatchscope.functions.timestamps import ntz_literal
+from dispatchscope.operators.versions import latest_by, merge_versions
 from dispatchscope.sources.parquet import write_parquet
 from dispatchscope.sources.storage import new_run_dir
 from dispatchscope.sources.tables import read_calls, read_refresh
@@ -63,3 +64,43 @@ def change_log(snapshot: DataFrame, refresh: DataFrame) -> DataFrame:
 
 def run_call_change_log(spark: SparkSession, root: str) -> DataFrame:
     return change_log(read_calls(spark, root), read_refresh(spark, root))
+
+
+def version_history(history: DataFrame, refresh: DataFrame) -> DataFrame:
+    """Every version of each dispatch with ``valid_to``, the time of its next version.
+
+    A version is one pair of row id and ``data_as_of``; the refresh's row stands
+    for a pair found in both. ``history`` is a calls table or an earlier result of
+    this function, so refreshes can be added one after another, and again.
+    """
+    cols = refresh.columns
+    both = history.select(*cols, F.lit(0).alias("_src")).unionByName(refresh.withColumn("_src", F.lit(1)))
+    # Hash partitioning by row id serves both windows with one shuffle.
+    versions = latest_by(both.repartition("row_id"), ["row_id", "data_as_of"], [F.col("_src").desc()])
+    following = F.lead("data_as_of").over(Window.partitionBy("row_id").orderBy("data_as_of"))
+    return versions.select(*cols, following.alias("valid_to"))
+
+
+def calls_as_of(history: DataFrame, time: str) -> DataFrame:
+    """The calls as they stood at ``time`` (``yyyy-MM-dd HH:mm:ss``), at most one version of each."""
+    at = ntz_literal(time)
+    valid = (F.col("data_as_of") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.filter(valid).drop("valid_to")
+
+
+def save_history(history: DataFrame, refresh: DataFrame, path: str) -> DataFrame:
+    """Write ``version_history(history, refresh)`` to ``path`` and read it back."""
+    found = version_history(history, refresh)
+    write_parquet(found, path)
+    return found.sparkSession.read.schema(found.schema).parquet(path)
+
+
+def run_call_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return save_history(read_calls(spark, root), read_refresh(spark, root), new_run_dir(spark, "call_history"))
+
+
+CALL_VERSION_HISTORY_SQL = (
+    "WITH v AS (SELECT * FROM (SELECT *, 0 AS _src FROM service_calls UNION ALL SELECT *, 1 AS _src FROM call_refresh) "
+    "QUALIFY row_number() OVER (PARTITION BY row_id, data_as_of ORDER BY _src DESC) = 1) "
+    "SELECT * EXCLUDE (_src), lead(data_as_of) OVER (PARTITION BY row_id ORDER BY data_as_of) AS valid_to FROM v"
+)

@@ -110,3 +110,4 @@ INCIDENT_DATETIME_COLUMNS = {
 TABLE_CALLS = "service_calls"
 TABLE_INCIDENTS = "fire_incidents"
 TABLE_REFRESH = "call_refresh"
+TABLE_POSTINGS = "unit_postings"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchscope.schema import TABLE_CALLS, TABLE_INCIDENTS, TABLE_REFRESH
+from dispatchscope.schema import TABLE_CALLS, TABLE_INCIDENTS, TABLE_POSTINGS, TABLE_REFRESH
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +25,8 @@ def read_incidents(spark: SparkSession, root: str) -> DataFrame:
 def read_refresh(spark: SparkSession, root: str) -> DataFrame:
     """A later re-export of calls: newer row versions and calls missing before."""
     return read_table(spark, root, TABLE_REFRESH)
+
+
+def read_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings of units to stations: one row per posting, which holds until the unit's next one."""
+    return read_table(spark, root, TABLE_POSTINGS)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("service_calls", "fire_incidents", "call_refresh")
+TABLES = ("service_calls", "fire_incidents", "call_refresh", "unit_postings")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
