@@ -208,12 +208,15 @@ def run_quarantine_invalid_calls(spark: SparkSession, root: str) -> DataFrame:
     return read_quarantine(spark, result)
 
 
-QUARANTINE_INVALID_CALLS_SQL = (
-    f"SELECT row_id, data_loaded_at, reason FROM (SELECT row_id, data_loaded_at, CASE "
-    f"WHEN {date_sql('call_date')} IS NULL THEN 'bad_call_date' "
+REJECTION_REASON_SQL = (
+    f"CASE WHEN {date_sql('call_date')} IS NULL THEN 'bad_call_date' "
     f"WHEN {datetime_sql('received_dttm')} IS NULL THEN 'bad_received' "
     f"WHEN {datetime_sql('dispatch_dttm')} < {datetime_sql('received_dttm')} THEN 'dispatch_before_received' "
     f"WHEN {datetime_sql('on_scene_dttm')} < {datetime_sql('dispatch_dttm')} THEN 'on_scene_before_dispatch' "
-    f"WHEN {datetime_sql('available_dttm')} < {datetime_sql('dispatch_dttm')} THEN 'available_before_dispatch' "
-    f"END AS reason FROM service_calls) WHERE reason IS NOT NULL"
+    f"WHEN {datetime_sql('available_dttm')} < {datetime_sql('dispatch_dttm')} THEN 'available_before_dispatch' END"
+)
+
+QUARANTINE_INVALID_CALLS_SQL = (
+    f"SELECT row_id, data_loaded_at, reason FROM (SELECT row_id, data_loaded_at, {REJECTION_REASON_SQL} AS reason "
+    f"FROM service_calls) WHERE reason IS NOT NULL"
 )
