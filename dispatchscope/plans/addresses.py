@@ -94,7 +94,7 @@ TOP_ADDRESSES_BY_YEAR_SQL = (
 )
 
 
-def approx_distinct_addresses_by_neighborhood(calls: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_addresses_by_neighborhood(calls: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Exact rows and estimated distinct normalized addresses per neighborhood.
 
     HyperLogLog++ sketches of fixed size per group (relative standard error
