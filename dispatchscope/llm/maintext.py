@@ -27,13 +27,16 @@ LEAST_SCORE = 0.25
 _words = lambda text: frozenset(text.split())
 #: Elements that never hold main text; a header or footer does if it is the article's own header.
 ASIDE = _words("head nav aside footer form button select textarea script style noscript template iframe object svg dialog menu")
-#: Words in an element's class, id or role that say the same.
+#: Names in an element's class, id or role that say the same; only whole ones count, as "no-sidebar" is none.
 ASIDE_NAMES = _words(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices overlay"
     " pager pagination popup promo related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe"
-    " toolbar widget"
+    " toolbar widget comment-body comment-list comment-respond comments-area cookie-banner cookie-consent cookie-notice main-navigation"
+    " post-navigation related-posts share-buttons site-footer site-header widget-area"
 )
+#: Names of an article that is one of a list of comments.
+COMMENT_NAMES = _words("comment comment-body")
 #: Elements whose names for looks say nothing of their content.
 WHOLE = _words("html body main article")
 INLINE = _words(
@@ -54,7 +57,6 @@ ENDS = {
 _PARAGRAPH = (_words("p"), SECTIONS | _words("body button li th table"))
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 _TAG = re.compile(r"<[a-zA-Z/!]")
-_NAME = re.compile(r"[a-z]+")
 
 
 class _Page(HTMLParser):
@@ -95,11 +97,12 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         aside = bool(self._open) and self._open[-1][1] or tag in ASIDE or tag == "header" and not any(x[0] == "article" for x in self._open)
-        if not aside and attrs and tag not in WHOLE:
-            names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
-            aside = any(name == "hidden" for name, _ in attrs) or not ASIDE_NAMES.isdisjoint(_NAME.findall(names))
-        elif not aside and tag == "article":  # one of a list of comments
-            aside = any(name in ("class", "id") and value and "comment" in value.lower() for name, value in attrs)
+        if not aside and attrs and (tag not in WHOLE or tag == "article"):
+            names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower().split()
+            if tag == "article":
+                aside = not COMMENT_NAMES.isdisjoint(names)
+            else:
+                aside = any(name == "hidden" for name, _ in attrs) or not ASIDE_NAMES.isdisjoint(names)
         self._links += tag == "a"
         look = next((value for name, value in attrs if name == "class" and value), "") if tag not in WHOLE else ""
         self._open.append((tag, aside, f"{tag} {look}".rstrip()))
@@ -129,16 +132,23 @@ def _section(path: tuple[str, ...]) -> tuple[str, ...]:
     return path
 
 
+def _marked(path: tuple[str, ...]) -> bool:
+    """Whether the page marks a block as its main text."""
+    return "article" in path or "main" in path
+
+
 def main_text(html: str) -> str:
-    """The blocks of a page's main text, separated by empty lines."""
+    """The blocks of a page's main text, separated by empty lines.
+
+    If the best path lies in an article or main element, text outside of these
+    is left out. Otherwise they may be teasers, and the score alone decides.
+    """
     cut = html.rfind("<")
     if cut >= 0 and ">" not in html[cut:] and _TAG.match(html, cut):  # the page ends within a tag
         html = html[:cut]
     page = _Page()
     page.feed(html)
     found = page.finish()
-    inside = [x for x in found if "article" in x[0] or "main" in x[0]]
-    found = inside or found
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])  # blocks, free characters, punctuation
     for path, text, linked in found:
         signs = len(_PUNCTUATION.findall(text))
@@ -149,8 +159,8 @@ def main_text(html: str) -> str:
             one[2] += signs
     fused = {path: log1p(chars / n) * (1 + log1p(signs / n)) for path, (n, chars, signs) in sums.items()}
     scores = {path: (fused[path] + fused[_section(path)]) / 2 for path, _, _ in found}
-    least = LEAST_SCORE * max(scores.values(), default=0)
-    return "\n\n".join(text for path, text, _ in found if scores[path] >= least)
+    best, marked = max(((score, _marked(path)) for path, score in scores.items()), default=(0, False))
+    return "\n\n".join(text for path, text, _ in found if scores[path] >= LEAST_SCORE * best and (_marked(path) or not marked))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", carry: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

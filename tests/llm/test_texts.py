@@ -174,6 +174,23 @@ def test_main_text_leaves_the_rest_of_a_page_out(spark):
     assert got == [(1, want), (1, want), (2, want), (3, ""), (4, ""), (5, "cut")]
 
 
+STORY = "".join(f"<p>Paragraph {i} of the story, which is long enough, has commas, and ends here.</p>" for i in range(4))
+
+
+def test_main_text_outside_of_articles_is_found():
+    teasers = "<article><p>Read more</p></article><article><p>And more</p></article>"
+    got = maintext.main_text(f"<body><div class=story>{STORY}</div>{teasers}</body>")
+    assert all(f"Paragraph {i} " in got for i in range(4))
+    got = maintext.main_text(f"<body><article>{STORY}</article><div><p>Not of the story.</p></div></body>")
+    assert "Paragraph 3 " in got and "Not of" not in got
+
+
+@pytest.mark.parametrize("around", ['div class="content no-sidebar"', 'div class="article-header"', 'article class="post no-comments"'])
+def test_parts_of_class_names_say_nothing(around):
+    got = maintext.main_text(f"<body><{around}>{STORY}</{around.split()[0]}><div class='wide sidebar'>{STORY.replace('story', 'other')}</div></body>")
+    assert all(f"Paragraph {i} " in got for i in range(4)) and "other" not in got
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é" * 700
     pages = [(i, f"http://a/{i} b", f"<p>{i}</p>" * i) for i in range(40)] + [(100, "u", big), (101, "u", big), (102, None, big), (102, None, big), (103, "u", "small"), (104, "u", "small"), (None, "u", None)]
