@@ -1,8 +1,9 @@
 """The main text of web pages by the text on their tag paths.
 
 A page is read into blocks of text, each with its path from the root. Text
-outside links and punctuation are summed for each path, smoothed with those of
-the section around it, fused into one score and compared with the page's best.
+outside links and punctuation are summed for each path, fused into one score,
+smoothed with that of what is around it and compared with the page's best. Short
+captions and table cells so count with the article that they are in.
 Elements that say what they are, such as menus, never take part.
 """
 
@@ -132,9 +133,30 @@ def _section(path: tuple[str, ...]) -> tuple[str, ...]:
     return path
 
 
-def _marked(path: tuple[str, ...]) -> bool:
-    """Whether the page marks a block as its main text."""
-    return "article" in path or "main" in path
+def _marked(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the article around a block, or else of the main element; empty if there is none."""
+    return next((path[: path.index(tag) + 1] for tag in ("article", "main") if tag in path), ())
+
+
+def _smoothed(fused: dict[tuple[str, ...], float], paths: set[tuple[str, ...]]) -> dict[tuple[str, ...], float]:
+    """The mean of each path's score and the best one around it.
+
+    That is the best of its article or main element, or of the sections that it
+    lies in. Outside of articles, mere links count with the nearest section only.
+    """
+    best: dict[tuple[str, ...], float] = defaultdict(float)
+    for path in paths:
+        best[_marked(path)] = max(best[_marked(path)], fused[path])
+    scores = {}
+    for path in paths:
+        around, section = fused[_section(path)], path
+        if "article" in path or "main" in path and fused[path]:
+            around = best[_marked(path)]
+        elif fused[path]:
+            while (outer := _section(section)) != section:
+                section, around = outer, max(around, fused.get(outer, 0))
+        scores[path] = (fused[path] + around) / 2
+    return scores
 
 
 def main_text(html: str) -> str:
@@ -158,9 +180,10 @@ def main_text(html: str) -> str:
             one[1] += max(0, len(text) - linked)
             one[2] += signs
     fused = {path: log1p(chars / n) * (1 + log1p(signs / n)) for path, (n, chars, signs) in sums.items()}
-    scores = {path: (fused[path] + fused[_section(path)]) / 2 for path, _, _ in found}
-    best, marked = max(((score, _marked(path)) for path, score in scores.items()), default=(0, False))
-    return "\n\n".join(text for path, text, _ in found if scores[path] >= LEAST_SCORE * best and (_marked(path) or not marked))
+    scores = _smoothed(fused, {path for path, _, _ in found})
+    least = LEAST_SCORE * max(scores.values(), default=0)
+    marked = max(((fused[path], bool(_marked(path))) for path in scores), default=(0, False))[1]
+    return "\n\n".join(text for path, text, _ in found if scores[path] >= least and (_marked(path) or not marked))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", carry: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

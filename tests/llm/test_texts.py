@@ -191,6 +191,18 @@ def test_parts_of_class_names_say_nothing(around):
     assert all(f"Paragraph {i} " in got for i in range(4)) and "other" not in got
 
 
+@pytest.mark.parametrize("story", ["article", "main", "div class=story"])
+def test_short_blocks_in_containers_of_the_story_stay(story):
+    figure = "<div class=figure><p>A short note</p></div>"
+    cells = "".join(f"<tr><td>row {i}</td><td>{i}</td></tr>" for i in range(50))
+    links = "<div><ul><li><a href=/a>All about things</a></ul></div>"
+    got = maintext.main_text(f"<body>{links}<{story}>{STORY * 3}{figure}<div class=data><table>{cells}</table></div></{story.split()[0]}></body>").split("\n\n")
+    assert len(got) == 12 + 1 + 100 and "A short note" in got and "row 49" in got
+    if story != "div class=story":
+        got = maintext.main_text(f"<body>{links}<{story}><div class=text>{STORY}</div>{figure}</{story}></body>")
+        assert got.endswith("A short note") and "All about" not in got
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é" * 700
     pages = [(i, f"http://a/{i} b", f"<p>{i}</p>" * i) for i in range(40)] + [(100, "u", big), (101, "u", big), (102, None, big), (102, None, big), (103, "u", "small"), (104, "u", "small"), (None, "u", None)]
