@@ -15,7 +15,7 @@ from dispatchscope.llm.mixing import mix_sources
 from dispatchscope.llm.passages import remove_repeated
 from dispatchscope.llm.repetition import repetition_rules
 from dispatchscope.llm.similar import similar_texts
-from dispatchscope.llm.tables import read_documents
+from dispatchscope.llm.tables import kept, read_documents
 from dispatchscope.sources.storage import new_run_dir
 
 #: Bytes of a passage that is removed where it occurs again: less than 50 words usually take.
@@ -47,12 +47,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove later copies of passages; a document of which nothing is left goes."""
-    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    cut = remove_repeated(packed, PASSAGE_BYTES, carry=("row",), characters=True).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.col("kept").cast("string")
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return cut.select(*(changed.get(x, F.col("row")[x]).alias(x) for x in docs.columns))
+    """Remove later copies of passages; a document of which nothing is left goes.
+
+    A later copy keeps what it shares with a longer passage that occurs there
+    first. It can go once the copies of the longer one are gone, so this is
+    repeated until nothing more is removed.
+    """
+    rest = F.struct(*(x for x in docs.columns if x != "text"))
+    left, removed = docs.select(rest.alias("rest"), "doc_id", "text"), True
+    while removed:
+        cut = kept(remove_repeated(left, PASSAGE_BYTES, carry=("rest",), characters=True))
+        removed = not cut.where("n_removed > 0").isEmpty()
+        left = cut.where("n_removed = 0 or n_removed < n_bytes").select("rest", "doc_id", F.col("kept").cast("string").alias("text"))
+        spark.sparkContext._jvm.System.gc()  # Spark deletes shuffled and kept data of earlier passes when their objects are collected
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return left.select(*(changed.get(x, F.col("rest")[x]).alias(x) for x in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

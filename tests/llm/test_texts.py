@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dispatchscope.llm import archives, bytepairs, fingerprints, languages, maintext, mixing, passages, repetition, similar, tokencounts, vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -174,6 +175,17 @@ def test_main_text_leaves_the_rest_of_a_page_out(spark):
     assert got == [(1, want), (1, want), (2, want), (3, ""), (4, ""), (5, "cut")]
 
 
+def test_passages_within_longer_shared_ones_occur_once(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("aeinorstl", k=5)) for _ in range(n))
+    passage, before, after = prose(55), prose(60), prose(60)
+    texts = [f"{prose(30)} {passage} {prose(30)}", *(f"{prose(30)} {before} {passage} {after} {prose(30)}" for _ in range(2))]
+    docs = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got[0] == texts[0] and [passage in got[i] for i in range(3)] == [True, False, False]
+    assert before in got[1] and after in got[1] and before not in got[2] and after not in got[2]
+
+
 STORY = "".join(f"<p>Paragraph {i} of the story, which is long enough, has commas, and ends here.</p>" for i in range(4))
 
 
