@@ -15,7 +15,7 @@ from dispatchscope.llm.mixing import mix_sources
 from dispatchscope.llm.passages import remove_repeated
 from dispatchscope.llm.repetition import repetition_rules
 from dispatchscope.llm.similar import similar_texts
-from dispatchscope.llm.tables import kept, read_documents
+from dispatchscope.llm.tables import read_documents
 from dispatchscope.sources.storage import new_run_dir
 
 #: Bytes of a passage that is removed where it occurs again: less than 50 words usually take.
@@ -56,10 +56,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
     rest = F.struct(*(x for x in docs.columns if x != "text"))
     left, removed = docs.select(rest.alias("rest"), "doc_id", "text"), True
     while removed:
-        cut = kept(remove_repeated(left, PASSAGE_BYTES, carry=("rest",), characters=True))
+        found, folder = remove_repeated(left, PASSAGE_BYTES, carry=("rest",), characters=True), new_run_dir(spark, "passages")
+        found.write.parquet(f"{folder}/cut")
+        cut = spark.read.schema(found.schema).parquet(f"{folder}/cut")
+        del found
         removed = not cut.where("n_removed > 0").isEmpty()
         left = cut.where("n_removed = 0 or n_removed < n_bytes").select("rest", "doc_id", F.col("kept").cast("string").alias("text"))
-        spark.sparkContext._jvm.System.gc()  # Spark deletes shuffled and kept data of earlier passes when their objects are collected
+        spark.sparkContext._jvm.System.gc()  # Spark deletes what a pass shuffled once its objects are collected
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return left.select(*(changed.get(x, F.col("rest")[x]).alias(x) for x in docs.columns))
 
