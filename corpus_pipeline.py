@@ -54,7 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
     repeated until nothing more is removed.
     """
     rest = F.struct(*(x for x in docs.columns if x != "text"))
-    left, removed = docs.select(rest.alias("rest"), "doc_id", "text"), True
+    left, removed, last = docs.select(rest.alias("rest"), "doc_id", "text"), True, None
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     while removed:
         found, folder = remove_repeated(left, PASSAGE_BYTES, carry=("rest",), characters=True), new_run_dir(spark, "passages")
         found.write.parquet(f"{folder}/cut")
@@ -62,7 +63,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
         del found
         removed = not cut.where("n_removed > 0").isEmpty()
         left = cut.where("n_removed = 0 or n_removed < n_bytes").select("rest", "doc_id", F.col("kept").cast("string").alias("text"))
-        spark.sparkContext._jvm.System.gc()  # Spark deletes what a pass shuffled once its objects are collected
+        if last is not None:  # the folder of the pass before, which nothing reads any more
+            last.getFileSystem(settings).delete(last, True)
+        last = jvm.org.apache.hadoop.fs.Path(folder)
+        jvm.System.gc()  # Spark deletes what a pass shuffled once its objects are collected
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return left.select(*(changed.get(x, F.col("rest")[x]).alias(x) for x in docs.columns))
 
