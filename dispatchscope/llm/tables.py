@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dispatchscope.sources.storage import shared_dir
+from dispatchscope.sources.storage import new_run_dir, shared_dir
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -18,6 +18,11 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
 
 
+def read_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Judgements of some documents: doc_id, quality and toxic (0 or 1)."""
+    return spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+
+
 def schema_with(df: DataFrame, columns: list[str], more: str) -> T.StructType:
     """The fields of some columns of ``df`` and those that ``more`` declares."""
     return T.StructType([*(df.schema[x] for x in columns), *T.StructType.fromDDL(more).fields])
@@ -28,3 +33,10 @@ def kept(df: DataFrame) -> DataFrame:
     several readers share the work and a lost executor costs nothing again."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """As ``kept``, written as a compressed table below a new folder that ``name`` begins."""
+    path = f"{new_run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
