@@ -15,11 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchscope.llm.groups import whole_groups
-from dispatchscope.llm.tables import kept, read_documents, schema_with
+from dispatchscope.llm.tables import read_documents, saved, schema_with
 from dispatchscope.llm.textarrays import SpanHashes, blocks, byte_values, run_starts, utf8
 
 #: Bytes of a repeated passage, at least.
@@ -194,7 +194,7 @@ def repeated_spans(texts: DataFrame, length: int, most_texts: int = MOST_TEXTS)
             lists = [pa.ListArray.from_arrays(pa.array(np.append(first, len(row)), pa.int32()), pa.array(x)) for x in (start, stop)]
             yield pa.RecordBatch.from_arrays([block.column("key").take(pa.array(row[first])), pa.array(anchor[first]), *lists], ["key", "anchor", "starts", "stops"])
 
-    places = texts.select("key", "text").mapInArrow(anchors, "key binary, anchor long, starts array<long>, stops array<long>")
+    places = saved(texts.select("key", "text").mapInArrow(anchors, "key binary, anchor long, starts array<long>, stops array<long>"), "places")
     twice = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("starts")).alias("most")).where("n > 1 or most > 1").select("anchor", "n")
     hits = places.join(twice, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "n", "starts", "stops")).alias("hits"))  # no more than the text is long
     around = texts.join(hits, "key")
@@ -223,7 +223,7 @@ def repeated_spans(texts: DataFrame, length: int, most_texts: int = MOST_TEXTS)
                     yield pa.RecordBatch.from_arrays([batch.column("key").take(same), batch.column("first_id").take(same), *columns], ["key", "first_id", "anchor", "start", "starts", "stretch"])
 
     id_type = texts.schema["first_id"].dataType.simpleString()
-    found = kept(around.mapInArrow(stretches, f"key binary, first_id {id_type}, anchor long, start long, starts array<long>, stretch binary"))
+    found = saved(around.mapInArrow(stretches, f"key binary, first_id {id_type}, anchor long, start long, starts array<long>, stretch binary"), "stretches")
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "anchor"):
@@ -260,24 +260,28 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
     first copy in the order of ids stays whole, otherwise all copies go.
     ``characters`` leaves characters whole that a passage has in part. Returns
     one row per input row: the id column, those of ``carry``, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the bytes that are left.
+    ``n_removed``, ``n_spans`` (runs removed), ``shared`` (the text has a string that
+    occurs elsewhere) and ``kept``, the bytes that are left.
 
     Equal texts are compared as one and are copies of each other. An anchor in
     more than ``most_texts`` texts isn't gathered: its strings are told apart by
     digest, one row each, so that no task holds a group without bound.
+
+    Texts are shuffled once, by their digest: all steps read the same one of each
+    group of equal texts, and the others are counted without their text.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    thin = docs.select(F.col(id_col).alias("id"), F.struct(F.lit(0).alias("_"), *carry).alias("rest"), F.unhex(F.md5(text.cast("binary"))).alias("key"), text.alias("text"))
-    texts = thin.select("id", "key", "text").where(F.octet_length("text") >= length).groupBy("key").agg(F.any_value("text").alias("text"), F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    spans = repeated_spans(texts.drop("copies"), length, most_texts).groupBy("key").agg(F.collect_list(F.struct("start", "end", "later")).alias("spans"))
-    copied = thin.where(F.octet_length("text") >= length).groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    facts = spans.join(copied, "key", "full")
-    rows = thin.join(facts, "key", "left")
-    if keep_first:
-        again = F.row_number().over(Window.partitionBy("key", "id").orderBy(F.lit(1))) > 1
-        rows = rows.withColumn("whole", F.coalesce(F.col("copies") > 1, F.lit(False)) & (~F.col("id").eqNullSafe(F.col("first_id")) | again))
-    else:
-        rows = rows.withColumn("whole", F.coalesce(F.col("copies") > 1, F.lit(False)))
+    thin = docs.select(F.col(id_col).alias("id"), *([F.struct(*carry).alias("rest")] if carry else []), F.unhex(F.md5(text.cast("binary"))).alias("key"), text.alias("text"))
+    own = ["id", *(["rest"] if carry else [])]
+    long = thin.where(F.octet_length("text") >= length)
+    # Orders copies by id; what the rows carry decides between equal ids.
+    order = F.struct(F.col("id").isNull(), "id", *([F.to_json("rest")] if carry else []))
+    # One value holds all columns, so that every reader needs the same shuffled data.
+    firsts = long.groupBy("key").agg(F.min_by(F.struct(*own, "text"), order).alias("one"))
+    texts = firsts.select("key", "one.text", F.col("one.id").alias("first_id"))
+    spans = repeated_spans(texts, length, most_texts).groupBy("key").agg(F.collect_list(F.struct("start", "end", "later")).alias("spans"))
+    equal = long.groupBy("key", order.alias("order")).agg(F.any_value(F.struct(*own)).alias("one"), F.any_value(F.octet_length("text")).alias("n"), F.count(F.lit(1)).alias("times"))
+    copied = equal.groupBy("key").agg(F.min("order").alias("first"), F.sum("times").alias("copies")).where("copies > 1")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -295,13 +299,21 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
                     gone = np.array([x for x in (whole_characters(data, *span) for span in gone.tolist()) if x[0] < x[1]], np.int64).reshape(-1, 2)
                 edges = [0, *gone.ravel().tolist(), len(data)]
                 left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                out.append((len(data), len(data) - len(left), len(gone), left))
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), [pa.int64(), pa.int64(), pa.int64(), pa.binary()], strict=True)]
-            yield pa.RecordBatch.from_arrays([block.column("id"), block.column("rest"), *columns], ["id", "rest", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    schema = schema_with(thin, ["id", "rest"], "n_bytes long, n_removed long, n_spans long, kept binary")
-    found = rows.select("id", "rest", "text", "spans", "whole").mapInArrow(cut, schema)
-    return found.select(F.col("id").alias(id_col), *(F.col("rest")[x].alias(x) for x in carry), "n_bytes", "n_removed", "n_spans", "kept")
+                out.append((len(data), len(data) - len(left), len(gone), spans.is_valid or whole.as_py(), left))
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()], strict=True)]
+            yield pa.RecordBatch.from_arrays([*map(block.column, own), *columns], [*own, *results])
+
+    results = ["n_bytes", "n_removed", "n_spans", "shared", "kept"]
+    also = F.lit(False) if keep_first else F.col("copies").isNotNull()
+    rows = firsts.join(spans, "key", "left").join(copied.select("key", "copies"), "key", "left").select("one.*", "spans", also.alias("whole"))
+    found = rows.mapInArrow(cut, schema_with(thin, own, "n_bytes long, n_removed long, n_spans long, shared boolean, kept binary"))
+    n, none = F.col("n").cast("long"), F.lit(0).cast("long")
+    again = equal.join(copied, "key").withColumn("again", F.col("times") - (F.col("order") == F.col("first")).cast("int")).where("again > 0")
+    copies = again.select("one.*", n.alias("n_bytes"), n.alias("n_removed"), F.explode(F.array_repeat(F.lit(1).cast("long"), F.col("again").cast("int"))).alias("n_spans"), F.lit(True).alias("shared"), F.lit(b"").alias("kept"))
+    size = F.octet_length("text").cast("long")
+    short = thin.where(F.octet_length("text") < length).select(*own, size.alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), F.lit(False).alias("shared"), F.col("text").cast("binary").alias("kept"))
+    every = found.unionByName(copies).unionByName(short)
+    return every.select(F.col("id").alias(id_col), *(F.col("rest")[x].alias(x) for x in carry), *results)
 
 
 def run_remove_repeated(spark: SparkSession, root: str) -> DataFrame:
