@@ -7,6 +7,8 @@ Each stage takes the documents that the one before it kept, as
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from dispatchscope.llm.mixing import mix_sources
 from dispatchscope.llm.passages import remove_repeated
 from dispatchscope.llm.repetition import repetition_rules
 from dispatchscope.llm.similar import similar_texts
-from dispatchscope.llm.tables import read_documents
+from dispatchscope.llm.tables import read_documents, saved
 from dispatchscope.sources.storage import new_run_dir
 
 #: Bytes of a passage that is removed where it occurs again: less than 50 words usually take.
@@ -51,24 +53,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
     A later copy keeps what it shares with a longer passage that occurs there
     first. It can go once the copies of the longer one are gone, so this is
-    repeated until nothing more is removed.
+    repeated until nothing more is removed. Passages that only arise where others
+    were cut out don't count, so only texts that shared a passage are looked at again.
     """
     rest = F.struct(*(x for x in docs.columns if x != "text"))
-    left, removed, last = docs.select(rest.alias("rest"), "doc_id", "text"), True, None
-    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    left, done, removed = docs.select(rest.alias("rest"), "doc_id", "text"), [], True
     while removed:
-        found, folder = remove_repeated(left, PASSAGE_BYTES, carry=("rest",), characters=True), new_run_dir(spark, "passages")
-        found.write.parquet(f"{folder}/cut")
-        cut = spark.read.schema(found.schema).parquet(f"{folder}/cut")
-        del found
+        cut = saved(remove_repeated(left, PASSAGE_BYTES, carry=("rest",), characters=True), "passages")
         removed = not cut.where("n_removed > 0").isEmpty()
-        left = cut.where("n_removed = 0 or n_removed < n_bytes").select("rest", "doc_id", F.col("kept").cast("string").alias("text"))
-        if last is not None:  # the folder of the pass before, which nothing reads any more
-            last.getFileSystem(settings).delete(last, True)
-        last = jvm.org.apache.hadoop.fs.Path(folder)
-        jvm.System.gc()  # Spark deletes what a pass shuffled once its objects are collected
+        texts = cut.where("n_removed = 0 or n_removed < n_bytes").select("rest", "doc_id", F.col("kept").cast("string").alias("text"), "shared")
+        done.append(texts.where(~F.col("shared") if removed else F.lit(True)).drop("shared"))
+        left = texts.where("shared").drop("shared")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
-    return left.select(*(changed.get(x, F.col("rest")[x]).alias(x) for x in docs.columns))
+    return reduce(DataFrame.unionByName, done).select(*(changed.get(x, F.col("rest")[x]).alias(x) for x in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
