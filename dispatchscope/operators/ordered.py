@@ -9,7 +9,7 @@ whose size is bounded by the number of buckets in the time span, not by rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,22 +82,27 @@ def running_sum(
     return out.withColumn(name, F.col("_offset") + F.col("_run")).drop("_bucket", "_run", "_offset")
 
 
-def running_max(df: DataFrame, keys: Sequence[str], ts: str, value: str, name: str = "latest",
-                bucket_unit: str = "hour") -> DataFrame:
-    """Add, per row, the greatest ``value`` among the key's rows up to and
-    including those at its ``ts``; nulls count as absent.
+def running_values(df: DataFrame, keys: Sequence[str], ts: str, sums: Mapping[str, str] = {},
+                   latest: Mapping[str, str] = {}, bucket_unit: str = "hour") -> DataFrame:
+    """Add several running values per row, over the key's rows up to and including
+    those at its ``ts``, in one scan.
 
-    With a struct that starts with the time, this is the latest of the rows
-    that hold one: an as-of join after a union. Rows with null ``ts`` must be
-    removed beforehand.
+    ``sums`` maps new columns to the columns they add up, ``latest`` to those whose
+    greatest value they hold; nulls count as absent. With a struct that starts with the
+    time, the latter is the latest of the rows that hold one: an as-of join after a
+    union. Rows with null ``ts`` must be removed beforehand.
     """
     staged = df.withColumn("_bucket", F.date_trunc(bucket_unit, F.col(ts)))
-    staged = staged.withColumn("_run", F.max(value).over(Window.partitionBy(*keys, "_bucket").orderBy(ts)))
-    peaks = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_peak"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = peaks.withColumn("_carry", F.max("_peak").over(earlier)).drop("_peak")
-    out = staged.join(carry, [*keys, "_bucket"], "left")
-    return out.withColumn(name, F.coalesce("_run", "_carry")).drop("_bucket", "_run", "_carry")
+    values = {x: (F.sum, column) for x, column in sums.items()} | {x: (F.max, column) for x, column in latest.items()}
+    staged = staged.withColumns({f"_run_{x}": f(column).over(within) for x, (f, column) in values.items()})
+    totals = staged.groupBy(*keys, "_bucket").agg(*(f(column).alias(f"_all_{x}") for x, (f, column) in values.items()))
+    carry = totals.select(*keys, "_bucket", *(f(f"_all_{x}").over(earlier).alias(f"_carry_{x}") for x, (f, _) in values.items()))
+    found = {x: F.coalesce(f"_carry_{x}", F.lit(0)) + F.coalesce(f"_run_{x}", F.lit(0)) for x in sums}
+    found |= {x: F.greatest(f"_run_{x}", f"_carry_{x}") for x in latest}
+    out = staged.join(carry, [*keys, "_bucket"], "left").withColumns(found)
+    return out.drop("_bucket", *(f"_{kind}_{x}" for kind in ("run", "carry") for x in values))
 
 
 def max_running_sum(

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchscope.functions.timestamps import minutes_between, ntz_literal, seconds_between
-from dispatchscope.operators.ordered import previous_in_order, running_max, running_sum
+from dispatchscope.operators.ordered import previous_in_order, running_values
 from dispatchscope.operators.typing import time_of
 from dispatchscope.plans.sqltext import datetime_sql
+from dispatchscope.sources.parquet import saved
 from dispatchscope.sources.tables import read_calls, read_postings
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -79,7 +80,7 @@ def responses_outside_station_area(calls: DataFrame, postings: DataFrame) -> Dat
     posted = postings.select("unit_id", F.col("posted_from").alias("t"), _posting().alias("posting"))
     events = sent.unionByName(posted, allowMissingColumns=True).filter("t IS NOT NULL")
     own = F.col("latest.station_area")
-    placed = running_max(events, ["unit_id"], "t", "posting").filter("sent").select(
+    placed = running_values(events, ["unit_id"], "t", latest={"latest": "posting"}).filter("sent").select(
         "unit_id", F.year("t").alias("dispatch_year"), (own != F.col("called")).alias("outside")
     )
     counts = placed.groupBy("unit_id", "dispatch_year").agg(
@@ -122,7 +123,7 @@ def station_coverage_gaps(calls: DataFrame, postings: DataFrame) -> DataFrame:
     events = busy.unionByName(posted, allowMissingColumns=True).filter("t IS NOT NULL").groupBy("unit_id", "t").agg(
         F.sum("d").alias("d"), F.max("posting").alias("posting")
     )
-    placed = running_max(running_sum(events, ["unit_id"], "t", "d", "d", "committed"), ["unit_id"], "t", "posting")
+    placed = running_values(events, ["unit_id"], "t", {"committed": "d"}, {"latest": "posting"})
     state = F.struct(F.col("latest.station_area").alias("area"), (F.col("committed") == 0).cast("int").alias("free"))
     moved = previous_in_order(placed.select("unit_id", "t", state.alias("state")), ["unit_id"], "t", "state", prev_tiebreak="old")
     changes = F.array(
@@ -133,7 +134,8 @@ def station_coverage_gaps(calls: DataFrame, postings: DataFrame) -> DataFrame:
         F.sum("units").alias("units"), F.sum("free").alias("free")
     ).filter("units != 0 OR free != 0")
     area = ["station_area"]
-    counted = running_sum(running_sum(by_area, area, "t", "t", "units", "n_units"), area, "t", "t", "free", "n_free")
+    # Each ordered scan reads its input twice, so the changes are saved halfway.
+    counted = running_values(saved(by_area, "area_changes"), area, "t", {"n_units": "units", "n_free": "free"})
     flagged = counted.select(*area, "t", ((F.col("n_units") > 0) & (F.col("n_free") == 0)).alias("uncovered"))
     turns = previous_in_order(flagged, area, "t", "uncovered", prev_tiebreak="before").filter(
         F.col("uncovered") != F.coalesce("before", F.lit(False))

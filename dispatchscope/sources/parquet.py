@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dispatchscope.sources.storage import new_run_dir
+
 
 def write_parquet(
     df: DataFrame,
@@ -41,6 +43,16 @@ def rebalanced(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, saved in a new folder of the shared storage and read back.
+
+    For results that several steps read: none of them computes it again, nor does a lost executor.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/rows"
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table back with its stored types."""
     return spark.read.parquet(path)

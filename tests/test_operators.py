@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from dispatchscope.operators.graph import connected_components
-from dispatchscope.operators.ordered import max_running_sum, previous_in_order, running_sum
+from dispatchscope.operators.ordered import max_running_sum, previous_in_order, running_sum, running_values
 from dispatchscope.operators.versions import merge_versions
 
 
@@ -119,3 +119,15 @@ def test_no_python_in_operator_plans(spark):
     df = spark.createDataFrame(_times(50, 2, ["a"]), "k string, t timestamp_ntz, id long")
     plan = previous_in_order(df, ["k"], "t", "id")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and F is not None
+
+
+def test_running_values_match_a_loop(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice("ab"), f"2020-01-01 {rng.randrange(5):02d}:{rng.randrange(3):02d}:00", rng.choice([None, 1, -2]), rng.choice([None, 3, 7])) for _ in range(60)]
+    df = spark.createDataFrame(rows, "k string, t string, d int, v int").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    got = running_values(df, ["k"], "t", {"total": "d"}, {"top": "v"}).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        before = [x for x in rows if x[0] == r.k and x[1] <= str(r.t)]
+        assert r.total == sum(x[2] or 0 for x in before)
+        assert r.top == max((x[3] for x in before if x[3]), default=None)

@@ -65,3 +65,10 @@ def test_flagship_pushes_the_neighborhood_filter_into_the_scan(spark, sf001):
     assert "EqualTo(neighborhood,Lantern Row)" in plan
     assert "ReadSchema: struct<incident_number:bigint,call_date:string,neighborhood:string>" in plan
     assert "ReadSchema: struct<incident_number:bigint,primary_situation:string>" in plan
+
+
+def test_coverage_gaps_read_their_tables_a_few_times(spark, sf001):
+    from dispatchscope.plans import coverage
+
+    spark.catalog.clearCache()
+    assert _plan(coverage.run_station_coverage_gaps(spark, sf001)).count("FileScan") < 20
