@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchscope.functions.timestamps import minutes_between
-from dispatchscope.operators.explore import numeric_profile, ranked_within, top_k
+from dispatchscope.operators.explore import integer_columns, numeric_profile, ranked_within, top_k
 from dispatchscope.operators.typing import called_in, time_of
+from dispatchscope.operators.weighted import weighted_profile, weighted_values
 from dispatchscope.plans.sqltext import date_sql, datetime_sql, minutes_sql
 from dispatchscope.sources.tables import read_calls, read_incidents
 
@@ -159,9 +160,27 @@ def run_year_extract(spark: SparkSession, root: str) -> DataFrame:
     return year_extract(read_calls(spark, root), read_incidents(spark, root))
 
 
+def numeric_profile_of_matches(calls: DataFrame, incidents: DataFrame, year: int = 2016) -> DataFrame:
+    """Summary statistics of every integer column of ``year_extract``, without its rows.
+
+    A call's values count once per report of its incident, and a report's once per
+    call of that year, so that only numbers of matches are joined.
+    """
+    called = _calls_in_year(calls, year)
+    n_calls = called.groupBy("incident_number").agg(F.count(F.lit(1)).alias("_matches"))
+    n_reports = incidents.groupBy("incident_number").agg(F.count(F.lit(1)).alias("_matches"))
+    own = {c: c for c in integer_columns(called)}
+    others = {c: f"incident_{c}" if c in called.columns else c for c in integer_columns(incidents) if c != "incident_number"}
+    left = weighted_values(called.join(n_reports, "incident_number"), own, "_matches")
+    right = weighted_values(incidents.join(n_calls, "incident_number"), others, "_matches")
+    found = weighted_profile(left.unionByName(right)).toDF("col_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
+    names = calls.sparkSession.createDataFrame([(x,) for x in [*own.values(), *others.values()]], "col_name string")
+    return names.join(found, "col_name", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
 def run_numeric_profile(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of every integer column of the 2016 joined rows."""
-    return numeric_profile(year_extract(read_calls(spark, root), read_incidents(spark, root)))
+    return numeric_profile_of_matches(read_calls(spark, root), read_incidents(spark, root))
 
 
 _PROFILE_CALL_COLUMNS = ["call_number", "incident_number", "zipcode_of_incident", "final_priority",

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from dispatchscope.operators.graph import connected_components
 from dispatchscope.operators.ordered import max_running_sum, previous_in_order, running_sum, running_values
 from dispatchscope.operators.versions import merge_versions
+from dispatchscope.operators.weighted import weighted_profile, weighted_values
 
 
 def _times(n, seed, keys):
@@ -131,3 +133,16 @@ def test_running_values_match_a_loop(spark):
         before = [x for x in rows if x[0] == r.k and x[1] <= str(r.t)]
         assert r.total == sum(x[2] or 0 for x in before)
         assert r.top == max((x[3] for x in before if x[3]), default=None)
+
+
+def test_weighted_profile_matches_repeated_values(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, 1, 2, 3, 10, 50]), rng.randrange(10**12), rng.randrange(4)) for _ in range(200)]
+    df = spark.createDataFrame(rows, "a int, b long, w int").repartition(3)
+    got = {r.col_name: r for r in weighted_profile(weighted_values(df, {"a": "x", "b": "b"}, "w")).collect()}
+    for i, name in enumerate("xb"):
+        values = np.array([r[i] for r in rows for _ in range(r[2]) if r[i] is not None], float)
+        want = [len(values), values.mean(), values.std(ddof=1), values.min(), *np.quantile(values, [0.25, 0.5, 0.75]), values.max()]
+        assert np.allclose([*got[name]][1:], want)
+    none = {r.col_name: [*r][1:] for r in weighted_profile(weighted_values(df.where("a is null"), {"a": "x"}, "w")).collect()}
+    assert none == {"x": [0] + [None] * 7}
