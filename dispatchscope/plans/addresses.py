@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchscope.functions.text import normalize_address
+from dispatchscope.operators.edits import similar_pairs
 from dispatchscope.operators.explore import ranked_within
 from dispatchscope.operators.graph import connected_components
 from dispatchscope.operators.ordered import previous_in_order, running_sum
 from dispatchscope.operators.typing import call_year_of, time_of
 from dispatchscope.plans.sqltext import address_sql, datetime_sql, year_sql
-from dispatchscope.sources.tables import read_calls
+from dispatchscope.sources.tables import read_calls, read_incidents
 
 
 def calls_at_addresses(calls: DataFrame) -> DataFrame:
@@ -163,3 +164,26 @@ def linked_call_groups(calls: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def run_linked_call_groups(spark: SparkSession, root: str) -> DataFrame:
     return linked_call_groups(read_calls(spark, root))
+
+
+def matching_addresses(calls: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Pairs of a call's and a report's normalized address that at most two edits tell apart.
+
+    Links records whose addresses were typed differently: ``call_address``,
+    ``report_address``, and ``n_edits``, 0 for equal ones.
+    """
+    called = calls.select(normalize_address("address").alias("call_address"))
+    reported = incidents.select(normalize_address("address").alias("report_address"))
+    return similar_pairs(called, reported, "call_address", "report_address")
+
+
+def run_matching_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return matching_addresses(read_calls(spark, root), read_incidents(spark, root))
+
+
+MATCHING_ADDRESSES_SQL = (
+    f"WITH a AS (SELECT DISTINCT {address_sql('address')} AS x FROM service_calls), "
+    f"b AS (SELECT DISTINCT {address_sql('address')} AS y FROM fire_incidents) "
+    f"SELECT x AS call_address, y AS report_address, CAST(levenshtein(x, y) AS INTEGER) AS n_edits "
+    f"FROM a JOIN b ON abs(length(x) - length(y)) <= 2 WHERE levenshtein(x, y) <= 2"
+)
