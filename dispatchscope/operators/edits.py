@@ -62,7 +62,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, a: str, b: str) -> DataFram
     x, y = (df.select(c).where(F.col(c).isNotNull()).distinct() for df, c in ((left, a), (right, b)))
     # Lengths next to the limit are in both indexes, so that pairs across it meet.
     short, long = (lambda c: F.length(c) <= LONG + EDITS), (lambda c: F.length(c) > LONG - EDITS)
-    pairs = x.where(short(a)).select(a, F.explode(_deletions(a)).alias("_key")).join(y.where(short(b)).select(b, F.explode(_deletions(b)).alias("_key")), "_key")
-    more = x.where(long(a)).select(a, F.explode(_moved_thirds(a)).alias("_key")).join(y.where(long(b)).select(b, F.explode(_thirds(b)).alias("_key")), "_key")
+    entries = lambda df, c, keys: df.select(c, F.explode(keys(c)).alias("_key"))
+    # An index is far larger than the texts by which Spark estimates its size, so it must not be broadcast.
+    pairs = entries(x.where(short(a)), a, _deletions).join(entries(y.where(short(b)), b, _deletions).hint("merge"), "_key")
+    more = entries(x.where(long(a)), a, _moved_thirds).join(entries(y.where(long(b)), b, _thirds).hint("merge"), "_key")
     near = F.levenshtein(a, b, EDITS)
     return pairs.unionByName(more).select(a, b).where(F.abs(F.length(a) - F.length(b)) <= EDITS).distinct().withColumn("n_edits", near).where("n_edits >= 0")
