@@ -42,7 +42,7 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _keep_state_on_disk(spark: SparkSession) -> None:
+def keep_state_on_disk(spark: SparkSession) -> None:
     """Let streams started from now on hold state in RocksDB; a restarted stream keeps the store it began with."""
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
@@ -88,7 +88,7 @@ def start_dedupe(spark: SparkSession, landing: str, target: str, checkpoint: str
     """Append each row id's first arrival to ``target``; later copies, before
     or after a restart, are dropped using the row ids kept in state. Every row
     id ever seen is remembered, which is exact however late a copy arrives."""
-    _keep_state_on_disk(spark)
+    keep_state_on_disk(spark)
     stream = read_call_stream(spark, landing, max_files_per_trigger)
     return (
         stream.dropDuplicates(["row_id"])
@@ -137,7 +137,7 @@ def start_sliding_hour_counts(spark: SparkSession, landing: str, sink: str, chec
     are de-duplicated in state first, then counted per window; late rows
     update their windows.
     """
-    _keep_state_on_disk(spark)
+    keep_state_on_disk(spark)
     stream = read_call_stream(spark, landing, max_files_per_trigger)
     rows = (
         stream.select("row_id", "neighborhood", parse_datetime("received_dttm").alias("received"))
