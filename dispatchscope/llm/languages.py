@@ -24,7 +24,9 @@ FEATURES = 1 << 12
 #: Texts without a letter have no language.
 UNDETERMINED = "und"
 #: A text is ambiguous where the best language's probability is below this.
-LEAST_SCORE = 0.6
+LEAST_SCORE = 0.65
+#: How fast a classifier's verdict grows sure, from no margin to that of an average text.
+SHARPNESS = 8
 _ROWS = 64  # texts whose n-grams are counted together
 
 _NO_LETTER = ~byte_table(bytes(range(ord("a"), ord("z") + 1)) + bytes(range(128, 256)))
@@ -106,7 +108,9 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         sides = [shares[bits == side].mean(0) if (bits == side).any() else np.full(FEATURES, 1 / FEATURES) for side in (1, -1)]
         odds = np.log(sides[0]) - np.log(sides[1])
         margins = bits * (shares @ odds)  # of an average text of each language
-        classifiers.append(odds)
+        # Average texts of the two sides get margins near 1 and -1, and one half in each gets 0.
+        high, low = ((shares[bits == side] @ odds).mean() if (bits == side).any() else side for side in (1, -1))
+        classifiers.append((odds - (high + low) / 2) / max((high - low) / 2, 1e-9))
         weights.append(max(float(margins.min()), 0.0))
     weights = np.array(weights)
     weights = weights / weights.sum() if weights.sum() else np.full(len(weights), 1 / max(1, len(weights)))
@@ -114,9 +118,13 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
 
 def decode(code: LanguageCode, counts: np.ndarray) -> np.ndarray:
-    """The probability of each language for each row of n-gram counts."""
-    margins = counts @ code.classifiers.T  # log odds of each bit, all n-grams together
-    losses = np.logaddexp(0, -margins[:, None, :] * code.codewords[None]) @ code.weights
+    """The probability of each language for each row of n-gram counts.
+
+    A bit's margin is the mean over all n-grams, so a text half in one language and half in
+    another fits both alike, however long it is.
+    """
+    margins = counts @ code.classifiers.T / np.maximum(counts.sum(1, keepdims=True), 1)
+    losses = np.logaddexp(0, -SHARPNESS * margins[:, None, :] * code.codewords[None]) @ code.weights
     fit = np.exp(losses.min(1, keepdims=True) - losses)
     return fit / fit.sum(1, keepdims=True)
 

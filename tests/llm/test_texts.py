@@ -123,12 +123,26 @@ def test_similar_texts_match_all_pairs(docs, rows):
 def test_languages_of_held_out_texts(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     code = languages.learn_languages(table.where("doc_id % 3 > 0"))
-    tried = languages.predict_languages(table.where("doc_id % 3 = 0"), code, carry=("lang",))
+    tried = languages.predict_languages(table.where("doc_id % 3 = 0"), code, carry=("lang", "text"))
     assert tried.where("lang = lang_pred").count() >= 0.95 * tried.count()
+    assert tried.where("not ambiguous and score > 0.8").count() >= 0.95 * tried.where("length(text) > 200").count()
     odd = spark.createDataFrame([(None,), ("",), ("12 $ \n",), ("x",)], "text string").withColumn("doc_id", F.lit(1))
     assert [r.lang_pred == "und" for r in languages.predict_languages(odd, code).collect()] == [True, True, True, False]
 
 
+def test_texts_in_two_languages_are_ambiguous(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("length(text) > 1000 and lang is not null")
+    code = languages.learn_languages(table)
+    texts = {}
+    for r in table.orderBy("doc_id").collect():
+        texts.setdefault(r.lang, []).append(r.text[:1000])
+    names = sorted(texts)
+    both = [(f"{a} {b}",) for x in names for y in names if x < y for a, b in zip(texts[x][:5], texts[y][:5], strict=False)]
+    alone = [(a,) for x in names for a in texts[x][:10]]
+    found = lambda rows: [r.ambiguous for r in languages.predict_languages(spark.createDataFrame(rows, "text string"), code, carry=()).collect()]
+    assert sum(found(both)) >= 0.6 * len(both) and sum(found(alone)) <= 0.05 * len(alone)
+
+
 def test_repetition_measures_match_their_definitions(docs, rows):
     want = []
     for doc_id, text, *_ in rows:
