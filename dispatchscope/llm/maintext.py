@@ -215,7 +215,7 @@ def _smoothed(paths: list[_Path], fused: list[float], best: int) -> list[float]:
         nearest = fused[path.section]
         if fused[i] or paths[path.marked].tag == "article":
             nearest = max(around[i], nearest)
-        elif not path.section:
+        elif paths[path.section].tag not in SECTIONS:
             nearest = 0
         scores[i] = (fused[i] + nearest) / 2
     return scores
