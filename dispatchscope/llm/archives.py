@@ -22,6 +22,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchscope.llm.ranges import range_bounds, range_of
 from dispatchscope.llm.tables import read_pages
 from dispatchscope.sources.storage import new_run_dir
 
@@ -88,7 +89,7 @@ class _Files:
             yield from self.close()
             self._part = self._part + 1 if range_ == self._range else 0
             self._range, self._size, self._n = range_, 0, 0
-            self._name = f"pages-{range_ + 1:06}-{self._part:04}.warc.gz"
+            self._name = f"pages-{range_:06}-{self._part:04}.warc.gz"
             self._temporary = f"{self._folder}/.{self._name}.{uuid.uuid4().hex}"
             self._out = self._fs.open_output_stream(self._temporary, compression=None)
         self._out.write(data)
@@ -120,14 +121,12 @@ def write_archives(
     Of equal payloads of ``least_shared`` bytes or more, the page of the largest
     id is written whole and the others refer to it; a repeated row of that page
     refers to it too. Null html is an empty payload, a null url an empty one.
-    ``ranges`` (the number of shuffle partitions where it isn't given) divide the
-    span of ids evenly. Payloads are shuffled once: a small row before a page's
+    ``ranges`` (by default as many as the size of the pages asks for) hold about
+    as many pages each and have a task of their own. Payloads are shuffled once: a small row before a page's
     own, not a join, tells the writer what the page refers to.
     """
-    n = ranges or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     thin = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    low, high = thin.agg(F.min("id"), F.max("id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // n))
+    bounds = range_bounds(thin, "id", "html", ranges)
 
     large = thin.where(F.octet_length("html") >= least_shared).select("id", F.sha1(F.col("html").cast("binary")).alias("digest"))
     shared = large.groupBy("digest").agg(F.max("id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -135,8 +134,8 @@ def write_archives(
     own = thin.withColumns({"digest": F.lit(None).cast("string"), "holder": F.lit(None).cast("long")})
     sorted_rows = (
         own.unionByName(notes)
-        .withColumn("range", F.coalesce(F.expr(f"(id - {low or 0}L) div {width}L"), F.lit(-1)))
-        .repartition(n, "range")
+        .withColumn("range", range_of("id", bounds))
+        .repartitionById(len(bounds) + 1, "range")
         .sortWithinPartitions("range", "id", F.col("html").isNotNull(), "url", "html")
     )
     fs, path = file_system(folder)

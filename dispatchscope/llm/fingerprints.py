@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchscope.llm.ranges import range_bounds, range_of
 from dispatchscope.llm.tables import read_documents
 from dispatchscope.llm.textarrays import SpanHashes, blocks, byte_values, utf8
 
@@ -113,23 +114,21 @@ def in_order_with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
 
     Returns ``id``, ``text``, ``range`` and ``borrowed`` (true for that first
     document of the next range, and for the first of all after the last). Ids
-    are whole numbers; null comes last. Ranges divide the span of ids evenly,
-    one for each shuffle partition, so what is broadcast has a row per range.
+    are whole numbers; null comes last. Ranges hold about as many documents
+    each and have a task of their own; what is broadcast has a row per range.
     """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     thin = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    low, high = thin.agg(F.min("id"), F.max("id")).first()
-    low, width = low or 0, max(1, -(-((high or 0) - (low or 0) + 1) // n))
-    ranged = thin.withColumn("range", F.coalesce(F.expr(f"(id - {low}L) div {width}L"), F.lit(-1)))
+    bounds = range_bounds(thin, "id", "text")
+    ranged = thin.withColumn("range", range_of("id", bounds))
     heads = ranged.groupBy("range").agg(F.max("id").alias("id"))
     rows = sorted(heads.collect(), key=lambda x: -x["range"])  # one for each range
     lend = [(x["range"], x["id"], before["range"]) for before, x in zip([rows[-1], *rows[:-1]] if rows else [], rows, strict=True)]
-    borrowers = F.broadcast(docs.sparkSession.createDataFrame(lend, "range long, head long, lent_to long"))
+    borrowers = F.broadcast(docs.sparkSession.createDataFrame(lend, "range int, head long, lent_to int"))
     borrowed = ranged.join(borrowers, "range").where(F.col("id").eqNullSafe(F.col("head")))
     return (
         ranged.withColumn("borrowed", F.lit(False))
         .unionByName(borrowed.select("id", "text", F.col("lent_to").alias("range"), F.lit(True).alias("borrowed")))
-        .repartition(n, "range")
+        .repartitionById(len(bounds) + 1, "range")
         .sortWithinPartitions(F.desc("range"), "borrowed", F.desc_nulls_last("id"), "text")
     )
 
