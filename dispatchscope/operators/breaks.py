@@ -66,4 +66,6 @@ def rate_periods(daily: DataFrame, group: str, day: str, count: str) -> DataFram
 
     kind = daily.schema[group].dataType.simpleString()
     thin = daily.select(group, day, count)
-    return thin.groupBy(group).applyInPandas(divided, f"`{group}` {kind}, period_start date, period_end date, n_events long, events_per_day double")
+    # As many tasks as asked for: few rows can take long here, so tasks must not be merged by their size.
+    spread = thin.repartition(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), group)
+    return spread.groupBy(group).applyInPandas(divided, f"`{group}` {kind}, period_start date, period_end date, n_events long, events_per_day double")
