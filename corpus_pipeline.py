@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept, as
 ``(spark, docs, root)``, and returns a DataFrame. ``run`` applies them all to
 ``{root}/documents.parquet`` and saves each result in the cluster's shared folder.
+
+In every stage a null text is an empty one, an empty table stays empty, and
+columns that a stage doesn't need are passed on whatever their names.
 """
 
 from __future__ import annotations
@@ -38,13 +41,13 @@ def _matched(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
+    """Leave out documents that the quality rules reject, empty ones among them; repeated rows stay."""
     packed = docs.select(F.struct("*").alias("row"), "text")
     return repetition_rules(packed, carry={"row": "row"}).where("kept").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document of the least id of each class of similar texts."""
+    """Keep the document of the least id of each class of similar texts, once if its row is repeated."""
     first = similar_texts(docs).where("first").select(F.col("doc_id").alias("id"), "text_key").distinct()
     return _matched(docs, first).select("row.*")
 
@@ -70,7 +73,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of words."""
+    """Repeat or leave out documents so that each source has its share of words.
+
+    Empty texts are left out. Rows of equal id and text count as one that is taken as often as all of them.
+    """
     key = F.struct(F.col("doc_id").alias("id"), F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key"))
     taken = mix_sources(docs.select(key.alias("doc_id"), "text", "source")).where("taken > 0")
     times = taken.groupBy("doc_id").agg(F.sum(F.expr("taken div size")).alias("times")).select("doc_id.*", "times")
@@ -78,7 +84,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of each text, in place of it."""
+    """The token ids of each text, in place of it; an empty text has none."""
     rest = F.struct(*(x for x in docs.columns if x != "text"))
     encoded = encode_texts(docs.select(rest.alias("rest"), "text"), carry=("rest",))
     return encoded.select("rest.*", F.size("ids").cast("long").alias("n_tokens"), "ids")
