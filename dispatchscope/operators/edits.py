@@ -8,26 +8,52 @@ ones are cut in three instead: two edits leave one part as it was, moved by two
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispatchscope.sources.parquet import saved
+
 EDITS = 2
 #: Texts up to this length are indexed by deletions.
 LONG = 300
+#: An odd number, and the one that undoes a multiplication by it in 64 bits.
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_BACK, _BACK_TWICE = (np.uint64(pow(int(_STEP), -n, 1 << 64)) for n in (1, 2))
 
 
-def _deletions(text: str) -> Column:
-    """Hashes of what is left of ``text`` after deleting none, one or two characters."""
-    cut = lambda start, length: F.substring(text, start, length)
-    n = F.length(text)
-    left = lambda *parts: F.xxhash64(F.concat(*parts))
-    none = F.array(F.xxhash64(text))
-    places = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    once = F.transform(places, lambda i: left(cut(F.lit(1), i - 1), cut(i + 1, n)))
-    twice = F.flatten(F.transform(places, lambda i: F.transform(
-        F.filter(places, lambda j: j > i), lambda j: left(cut(F.lit(1), i - 1), cut(i + 1, j - i - 1), cut(j + 1, n))
-    )))
-    return F.array_distinct(F.concat(none, once, twice))
+def _deletions(text: str) -> np.ndarray:
+    """Hashes of what is left of ``text`` after deleting none, one or two characters.
+
+    A text's hash is the sum of its characters' values, each times a power of ``_STEP``, so that
+    of what is left follows from sums up to each place, moved by as many powers as characters are gone.
+    """
+    values = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    values = (values ^ values << np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(32)
+    n = len(values)
+    powers = np.cumprod(np.full(n, _STEP, np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(values * powers, dtype=np.uint64))
+    i, j = np.triu_indices(n, 1)
+    once = sums[:-1] + (sums[-1] - sums[1:]) * _BACK
+    twice = sums[i] + (sums[j] - sums[i + 1]) * _BACK + (sums[-1] - sums[j + 1]) * _BACK_TWICE
+    return np.unique(np.concatenate([sums[-1:], once, twice])).view(np.int64)
+
+
+def _by_deletions(texts: DataFrame, text: str, number: str) -> DataFrame:
+    """The ``number`` of each text, once for each of its ``_deletions``, as ``_key``."""
+    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                some = batch.slice(start, 64)
+                keys = [_deletions(x) for x in some.column(0).to_pylist()]
+                numbers = np.repeat(some.column(1).to_numpy(), [len(x) for x in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(np.concatenate(keys))], [number, "_key"])
+
+    return texts.select(text, number).mapInArrow(entries, f"{number} long, _key long")
 
 
 def _third(n: Column, i: int) -> tuple[Column, Column]:
@@ -59,12 +85,18 @@ def similar_pairs(left: DataFrame, right: DataFrame, a: str, b: str) -> DataFram
     An edit inserts, deletes or replaces a character. Returns the two columns and ``n_edits``, the
     least number. Nulls pair with nothing.
     """
-    x, y = (df.select(c).where(F.col(c).isNotNull()).distinct() for df, c in ((left, a), (right, b)))
+    # The index holds numbers instead of texts, so that long ones don't fill it.
+    numbered = lambda df, c, number: saved(df.select(c).where(F.col(c).isNotNull()).distinct().withColumn(number, F.monotonically_increasing_id()), "texts")
+    x, y = numbered(left, a, "_x"), numbered(right, b, "_y")
+    # A few MB of texts make an index of GBs: without a number of tasks, Spark would leave them in one.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = lambda df, fits: df.where(fits).repartition(tasks)
     # Lengths next to the limit are in both indexes, so that pairs across it meet.
     short, long = (lambda c: F.length(c) <= LONG + EDITS), (lambda c: F.length(c) > LONG - EDITS)
-    entries = lambda df, c, keys: df.select(c, F.explode(keys(c)).alias("_key"))
+    entries = lambda df, c, number, keys: df.select(number, F.explode(keys(c)).alias("_key"))
     # An index is far larger than the texts by which Spark estimates its size, so it must not be broadcast.
-    pairs = entries(x.where(short(a)), a, _deletions).join(entries(y.where(short(b)), b, _deletions).hint("merge"), "_key")
-    more = entries(x.where(long(a)), a, _moved_thirds).join(entries(y.where(long(b)), b, _thirds).hint("merge"), "_key")
+    pairs = _by_deletions(dealt(x, short(a)), a, "_x").join(_by_deletions(dealt(y, short(b)), b, "_y").hint("merge"), "_key")
+    more = entries(dealt(x, long(a)), a, "_x", _moved_thirds).join(entries(dealt(y, long(b)), b, "_y", _thirds).hint("merge"), "_key")
+    met = pairs.unionByName(more).select("_x", "_y").distinct()
     near = F.levenshtein(a, b, EDITS)
-    return pairs.unionByName(more).select(a, b).where(F.abs(F.length(a) - F.length(b)) <= EDITS).distinct().withColumn("n_edits", near).where("n_edits >= 0")
+    return met.join(x, "_x").join(y, "_y").select(a, b, near.alias("n_edits")).where("n_edits >= 0")

@@ -45,3 +45,9 @@ def test_very_long_texts(spark):
     near = [long[:10] + "x" + long[10:4000] + long[4001:], "x" + long + "yz"]
     pairs = edits.similar_pairs(spark.createDataFrame([(long,)], "a string"), spark.createDataFrame([(x,) for x in near], "b string"), "a", "b")
     assert [tuple(r) for r in pairs.collect()] == [(long, near[0], 2)]
+
+
+def test_the_index_is_made_in_many_tasks(spark):
+    texts = [spark.createDataFrame([("abc",)], f"{c} string") for c in "ab"]
+    plan = edits.similar_pairs(*texts, "a", "b")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 4
