@@ -241,8 +241,8 @@ def unit_overlapping_dispatches(calls: DataFrame) -> DataFrame:
 
     A sweep over +1 (start) and -1 (end) events, ends first at equal times so
     touching intervals do not overlap. The running sum is computed per
-    (unit, hour) with the earlier hours' totals carried in, so a busy unit is
-    spread over many tasks.
+    (unit, month) with the earlier months' totals carried in, so a busy unit is
+    spread over many tasks, and the task that carries its totals reads a row a month.
     """
     dispatch, available = time_of(calls, "dispatch_dttm"), time_of(calls, "available_dttm")
     intervals = (
@@ -256,7 +256,7 @@ def unit_overlapping_dispatches(calls: DataFrame) -> DataFrame:
         F.explode(F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("d")),
                           F.struct(F.col("e").alias("t"), F.lit(-1).alias("d")))).alias("ev"),
     ).select("unit_id", F.col("ev.t").alias("t"), F.col("ev.d").alias("d"))
-    peaks = max_running_sum(events, ["unit_id"], "t", "d", "max_overlap")
+    peaks = max_running_sum(events, ["unit_id"], "t", "d", "max_overlap", bucket_unit="month")
     return counts.join(peaks, "unit_id").select(
         "unit_id", "n_dispatches", F.col("max_overlap").cast("bigint").alias("max_overlap")
     )

@@ -72,3 +72,10 @@ def test_coverage_gaps_read_their_tables_a_few_times(spark, sf001):
 
     spark.catalog.clearCache()
     assert _plan(coverage.run_station_coverage_gaps(spark, sf001)).count("FileScan") < 20
+
+
+def test_a_busy_units_totals_are_a_row_a_month(spark, sf001):
+    from dispatchscope.plans import timing
+
+    plan = _plan(timing.run_unit_overlapping_dispatches(spark, sf001))
+    assert "date_trunc(month" in plan and "date_trunc(hour" not in plan
