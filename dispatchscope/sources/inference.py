@@ -48,6 +48,7 @@ def _fitting(value: Column) -> Column:
     whole = value.rlike(WHOLE_NUMBER)
     return (
         F.when(value.isNull() | (value == ""), None)
+        .when(~F.substring(value, 1, 1).isin(*"+-.0123456789tTfF"), 0)  # as most texts, without further tests
         .when(whole & value.try_cast("int").isNotNull(), _INT | _BIGINT | _DOUBLE)
         .when(whole & value.try_cast("bigint").isNotNull(), _BIGINT | _DOUBLE)
         .when(whole | value.rlike(DECIMAL_NUMBER), _DOUBLE)
@@ -63,12 +64,15 @@ def column_types(texts: DataFrame) -> DataFrame:
     It is the first of int, bigint, double, timestamp and boolean that fits all values but
     empty ones, else string. A column without values is string.
     """
-    common = texts.agg(*(F.bit_and(_fitting(F.col(x))).alias(f"c{i}") for i, x in enumerate(texts.columns)))
-    rows = common.select(F.inline(F.array(*(
-        F.struct(F.lit(i + 1).alias("position"), F.lit(x).alias("col_name"), F.col(f"c{i}").alias("fits")) for i, x in enumerate(texts.columns)
+    # The tests stand once for all columns: once for each, they are too long for Spark to compile.
+    values = texts.select(F.posexplode(F.array(*map(F.col, texts.columns))).alias("i", "value"))
+    common = values.groupBy("i").agg(F.bit_and(_fitting(F.col("value"))).alias("fits"))
+    found = common.agg(F.map_from_entries(F.collect_list(F.struct("i", "fits"))).alias("fits"))  # one entry per column
+    rows = found.select(F.inline(F.array(*(
+        F.struct(F.lit(i + 1).alias("position"), F.lit(x).alias("col_name"), F.col("fits")[i].alias("fits")) for i, x in enumerate(texts.columns)
     ))))
-    found = F.coalesce(*(F.when(F.col("fits").bitwiseAND(1 << i) != 0, name) for i, name in enumerate(TYPES)), F.lit("string"))
-    return rows.select("position", "col_name", found.alias("data_type"))
+    name = F.coalesce(*(F.when(F.col("fits").bitwiseAND(1 << i) != 0, x) for i, x in enumerate(TYPES)), F.lit("string"))
+    return rows.select("position", "col_name", name.alias("data_type"))
 
 
 def typed_texts(texts: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -48,3 +48,10 @@ def test_export_without_rows(spark, tmp_path):
     (tmp_path / "none" / "a.csv").write_text("Unit ID,Call Number\n")
     got = column_types(read_texts(spark, str(tmp_path / "none"))).collect()
     assert [tuple(r) for r in got] == [(1, "unit_id", "string"), (2, "call_number", "string")]
+
+
+def test_the_tests_of_values_stand_once_for_all_columns(spark):
+    texts = spark.createDataFrame([("1", "x", None)] * 2, "a string, b string, c string")
+    types = column_types(texts)
+    assert types._jdf.queryExecution().optimizedPlan().toString().count("bit_and(") == 1
+    assert [tuple(r) for r in types.collect()] == [(1, "a", "int"), (2, "b", "string"), (3, "c", "string")]
