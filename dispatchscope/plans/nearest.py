@@ -38,10 +38,12 @@ def free_stretches(calls: DataFrame) -> DataFrame:
     unknown = F.lit(None).cast("struct<ends: timestamp_ntz, row_id: string, place: struct<lat: double, lon: double>>")
     changes = F.array(F.struct(F.col("begins").alias("t"), F.lit(1).alias("d"), unknown.alias("job")), F.struct(F.col("ends").alias("t"), F.lit(-1).alias("d"), here.alias("job")))
     last = calls.select("unit_id").distinct().select("unit_id", F.lit("9999-12-31 00:00:00").cast("timestamp_ntz").alias("t"), F.lit(0).alias("d"), unknown.alias("job"))
-    events = jobs.select("unit_id", F.inline(changes)).unionByName(last).groupBy("unit_id", "t").agg(F.sum("d").alias("d"), F.max("job").alias("job"))
-    known = running_values(events, ["unit_id"], "t", {"busy": "d"}, {"latest": "job"})
+    # Each scan reads its rows twice, so what it reads is saved first. Months keep what it carries small.
+    events = saved(jobs.select("unit_id", F.inline(changes)).unionByName(last).groupBy("unit_id", "t").agg(F.sum("d").alias("d"), F.max("job").alias("job")), "unit_events")
+    known = running_values(events, ["unit_id"], "t", {"busy": "d"}, {"latest": "job"}, bucket_unit="month")
     state = F.struct((F.col("busy") == 0).alias("free"), F.col("latest.place").alias("place"))
-    turns = previous_in_order(known.select("unit_id", "t", state.alias("state")), ["unit_id"], "t", "state", prev_ts="begins", prev_tiebreak="old")
+    states = saved(known.select("unit_id", "t", state.alias("state")), "unit_states")
+    turns = previous_in_order(states, ["unit_id"], "t", "state", prev_ts="begins", prev_tiebreak="old", bucket_unit="month")
     return turns.where("old.free and old.place is not null").select("unit_id", "begins", F.col("t").alias("ends"), "old.place.lat", "old.place.lon")
 
 

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from dispatchscope.plans.nearest import nearest_free_unit
+from dispatchscope.plans.nearest import free_stretches, nearest_free_unit
 
 
 def text(minutes):
@@ -51,3 +51,11 @@ def test_matches_a_search_of_all_units(spark, spread):
     for call, (unit, distance, sent) in want.items():
         r = got[call]
         assert (r.unit_id, r.was_sent) == (unit, sent) and (r.distance_km is None if distance is None else abs(r.distance_km - distance) < 1e-6), (call, r, want[call])
+
+
+def test_jobs_are_read_once_for_the_free_stretches(spark):
+    row = ("1", 1, "E1", text(0), text(1), text(2), "(1.0, 2.0)")
+    df = spark.createDataFrame([row], "row_id string, call_number long, unit_id string, received_dttm string, dispatch_dttm string, available_dttm string, location string")
+    free = free_stretches(df)
+    assert "dispatch_dttm" not in free._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.unit_id, r.lat, r.lon) for r in free.collect()] == [("E1", 1.0, 2.0)]
