@@ -63,7 +63,8 @@ def nightly_calls_load(exports: dict[str, DataFrame], folder: str) -> NightlyLoa
     """
     found = sort_out(exports)
     spark = found.sparkSession
-    write_parquet(found, f"{folder}/sorted", partition_by=["outcome"])
+    # Each task writes a file per outcome, which are few: shuffling all rows again wouldn't pay.
+    write_parquet(found, f"{folder}/sorted", partition_by=["outcome"], balance=False)
     rows = spark.read.schema(found.schema).parquet(f"{folder}/sorted")
     newest = rows.filter("outcome = 'saved'").select(*CALL_COLUMNS)
     counts = [F.count_if(F.col("outcome") == x).alias(f"n_{x}") for x in OUTCOMES]

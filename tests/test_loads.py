@@ -9,6 +9,7 @@ import pytest
 from dispatchscope.operators.typing import typed_calls
 from dispatchscope.plans import calls, ingest, joined, nightly, versions
 from dispatchscope.schema import CALLS_SCHEMA
+from dispatchscope.sources import parquet
 from dispatchscope.sources.tables import read_calls, read_incidents, read_refresh
 from tests.compare import assert_same, duck
 
@@ -35,6 +36,14 @@ def test_nightly_load_accounts_for_every_row(spark, scratch):
     assert sorted(tuple(r) for r in first.report.collect()) == [("refresh", 3, 2, 0, 0, 1), ("snapshot", 4, 1, 1, 1, 1)]
 
 
+def test_nightly_load_shuffles_sorted_rows_once(spark, scratch, monkeypatch):
+    balanced = []
+    rebalanced = parquet.rebalanced
+    monkeypatch.setattr(parquet, "rebalanced", lambda df, columns: balanced.append(columns) or rebalanced(df, columns))
+    nightly.nightly_calls_load({"snapshot": made_calls(spark, [("a", "01/02/2016", 1, "x")])}, f"{scratch}/once")
+    assert [list(x) for x in balanced] == [["call_year"]]
+
+
 def test_nightly_load_of_empty_exports(spark, scratch):
     empty = made_calls(spark, [])
     load = nightly.nightly_calls_load({"snapshot": empty, "refresh": empty}, f"{scratch}/empty")
