@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchscope.operators.typing import call_year_of
@@ -14,6 +14,8 @@ from dispatchscope.sources.storage import new_run_dir
 from dispatchscope.sources.tables import read_calls, read_refresh
 
 YEAR = "call_year"
+#: About as many rows of a year go to one task and one file.
+FILE_ROWS = 100_000
 
 
 def _content(columns: list[str]) -> Column:
@@ -35,6 +37,25 @@ def read_saved_calls(spark: SparkSession, table: str, like: DataFrame, years: se
     return read_folders(spark, table, like.withColumn(YEAR, F.lit(0)).schema, YEAR, wanted)
 
 
+def _updated(old: DataFrame, taken: DataFrame, most: int) -> DataFrame:
+    """The saved rows without those that ``taken`` replaces, and the taken ones, dealt by year for writing.
+
+    A mark in the old row's year stands for each replaced row, so that dealing the rows for the
+    write also brings marks and rows together: they are shuffled once. ``most`` is the rows of the largest year.
+    """
+    columns = old.columns
+    marks = taken.where("_known").select("row_id", F.col("_old_year").alias(YEAR), F.lit(True).alias("_mark"))
+    every = (
+        old.withColumns({"_mark": F.lit(False), "_new": F.lit(False)})
+        .unionByName(marks.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+        .unionByName(taken.select(*columns, F.lit(False).alias("_mark"), F.lit(True).alias("_new")))
+    )
+    part = F.pmod(F.xxhash64("row_id"), F.lit(1 + most // FILE_ROWS))
+    dealt = every.withColumn("_part", part).repartition(YEAR, "_part")
+    replaced = F.max("_mark").over(Window.partitionBy(YEAR, "_part", "row_id"))
+    return dealt.withColumn("_replaced", replaced).where("_new or not _replaced").select(*columns)
+
+
 def update_saved_calls(refresh: DataFrame, table: str) -> DataFrame:
     """Bring the saved table up to date with ``refresh``; only years with a changed row are rewritten.
 
@@ -55,8 +76,8 @@ def update_saved_calls(refresh: DataFrame, table: str) -> DataFrame:
     touched = {r[YEAR] for r in years} | {r["_old_year"] for r in years if r["_known"]}
     after = before
     if touched:
-        rest = read_saved_calls(spark, table, refresh, touched).join(taken.select("row_id"), "row_id", "left_anti")
-        after = replace_folders(rest.select(*columns, YEAR).unionByName(taken.select(*columns, YEAR)), table, YEAR, touched)
+        rows = _updated(read_saved_calls(spark, table, refresh, touched), taken, max((before[x].n_rows for x in touched if x in before), default=0))
+        after = replace_folders(rows, table, YEAR, touched, balance=False)
     n_taken = {year: sum(r["n"] for r in years if r[YEAR] == year) for year in touched}
     size = lambda folders, year: folders[year].n_rows if year in folders else 0
     report = [(year, size(before, year), size(after, year), n_taken.get(year, 0), year in touched) for year in {*before, *after}]

@@ -54,15 +54,15 @@ def read_folders(spark: SparkSession, table: str, schema: T.StructType, column:
     return spark.read.schema(wide).option("basePath", f"{table}/data").parquet(*paths).select(*schema.names)
 
 
-def replace_folders(rows: DataFrame, table: str, column: str, replaced: set[int | None]) -> dict[int | None, Folder]:
+def replace_folders(rows: DataFrame, table: str, column: str, replaced: set[int | None], balance: bool = True) -> dict[int | None, Folder]:
     """Put ``rows`` in place of the folders of all ``replaced`` values, and switch over to them.
 
-    Every row's value must be one of these; a value without rows loses its folder. Returns all folders.
+    Every row's value must be one of these; a value without rows loses its folder. ``balance`` is that of ``write_parquet``. Returns all folders.
     """
     spark, run = rows.sparkSession, uuid.uuid4().hex
     version, folders = current_folders(spark, table)
     target = f"{table}/data/run={run}"
-    write_parquet(rows, target, partition_by=[column])
+    write_parquet(rows, target, partition_by=[column], balance=balance)
     counts = spark.read.schema(rows.schema).parquet(target).groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()  # one per folder
     if not {r[0] for r in counts} <= replaced:
         raise ValueError(f"rows lie in folders that aren't replaced: {[r[0] for r in counts if r[0] not in replaced]}")

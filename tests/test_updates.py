@@ -53,6 +53,27 @@ def test_only_touched_years_are_rewritten(spark, sf001, scratch, monkeypatch):
     assert (report[2010].n_taken, report[2012].n_taken) == (0, 1)
 
 
+def test_rows_are_shuffled_once_for_an_update(spark, sf001, monkeypatch, scratch):
+    table, refresh, plans = f"{scratch}/calls", read_refresh(spark, sf001), []
+    updates.save_calls_by_year(read_calls(spark, sf001), table)
+    write = folders.write_parquet
+
+    def watched(df, path, **options):
+        if options.get("partition_by"):
+            plans.append((df._jdf.queryExecution().executedPlan().toString(), options.get("balance", True)))
+        write(df, path, **options)
+
+    monkeypatch.setattr(folders, "write_parquet", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large refresh
+    try:
+        updates.update_saved_calls(refresh, table)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    [(plan, balance)] = plans
+    assert plan.count("Exchange hashpartitioning") + balance == 1
+
+
 def test_a_year_without_rows_loses_its_folder(spark, scratch):
     rows = spark.createDataFrame([(1, 2001), (2, None)], "a int, y int")
     table = f"{scratch}/t"
