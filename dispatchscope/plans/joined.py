@@ -169,7 +169,7 @@ def numeric_profile_of_matches(calls: DataFrame, incidents: DataFrame, year: int
     called = _calls_in_year(calls, year)
     n_calls = called.groupBy("incident_number").agg(F.count(F.lit(1)).alias("_matches"))
     n_reports = incidents.groupBy("incident_number").agg(F.count(F.lit(1)).alias("_matches"))
-    own = {c: c for c in integer_columns(called)}
+    own = {c: c for c in integer_columns(called.drop("call_year"))}  # typed calls have it besides the export's columns
     others = {c: f"incident_{c}" if c in called.columns else c for c in integer_columns(incidents) if c != "incident_number"}
     left = weighted_values(called.join(n_reports, "incident_number"), own, "_matches")
     right = weighted_values(incidents.join(n_calls, "incident_number"), others, "_matches")
