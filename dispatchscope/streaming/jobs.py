@@ -43,11 +43,15 @@ def run_to_completion(query: StreamingQuery) -> None:
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
-    """Let streams started from now on hold state in RocksDB; a restarted stream keeps the store it began with."""
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
+    """Let streams started from now on hold state in RocksDB; a restarted stream keeps the store it began with.
+
+    A join keeps both sides in one store per task instead of four. Rows in state aren't counted,
+    since that takes a lookup for each one written.
+    """
+    store = "spark.sql.streaming.stateStore"
+    spark.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(f"{store}.rocksdb.trackTotalNumberOfRows", "false")
+    spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
 
 
 def _changelog_writer(sink: str):
