infer_export_schema: find the type of whole numbers with one test and one cast

Symptom: Finding the column types of a CSV export took about ten times the CPU time of reading it.
Evidence: Each number over 32 bits went through a cast to int that failed, and a failed cast raises an exception inside Spark. The same pattern was also matched up to three times for a value.
Fix: Match the pattern once, cast to bigint, and tell int from bigint by comparing the value with the limits of 32 bits.
Effect: at 1 GB of input CPU 1840 -> 1438 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.91 -> 10.91 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10459 -> 5631 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 65.80 -> 65.80 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2052 -> 1130 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 10.90 GB, longest task 66 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,13 +45,14 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
 
 def _fitting(value: Column) -> Column:
     """The types that a value fits, as bits; null for an empty one."""
-    whole = value.rlike(WHOLE_NUMBER)
+    # A failed cast costs far more than a comparison, so 32 bits are told from 64 by the value.
+    number = value.try_cast("bigint")
+    whole = F.when(number.between(-(1 << 31), (1 << 31) - 1), _INT | _BIGINT | _DOUBLE).when(number.isNotNull(), _BIGINT | _DOUBLE).otherwise(_DOUBLE)
     return (
         F.when(value.isNull() | (value == ""), None)
         .when(~F.substring(value, 1, 1).isin(*"+-.0123456789tTfF"), 0)  # as most texts, without further tests
-        .when(whole & value.try_cast("int").isNotNull(), _INT | _BIGINT | _DOUBLE)
-        .when(whole & value.try_cast("bigint").isNotNull(), _BIGINT | _DOUBLE)
-        .when(whole | value.rlike(DECIMAL_NUMBER), _DOUBLE)
+        .when(value.rlike(WHOLE_NUMBER), whole)
+        .when(value.rlike(DECIMAL_NUMBER), _DOUBLE)
         .when(value.rlike(ISO_DATE_TIME) & value.try_cast("timestamp_ntz").isNotNull(), _TIMESTAMP)
         .when(F.lower(value).isin("true", "false"), _BOOLEAN)
         .otherwise(0)

@@ -8,7 +8,7 @@ import pytest
 
 from dispatchscope.plans.ingest import load_unknown_exports
 from dispatchscope.sources.csv import HeaderMismatch
-from dispatchscope.sources.inference import column_types, read_texts
+from dispatchscope.sources.inference import WHOLE_NUMBER, column_types, read_texts
 
 COLUMNS = {
     "Box Code": ["0312", "", "-7"], "Big": ["3000000000", "1", ""], "Huge": ["99999999999999999999", "1", ""], "Loss ($)": ["1.5", "2", ".5e3"],
@@ -55,3 +55,19 @@ def test_the_tests_of_values_stand_once_for_all_columns(spark):
     types = column_types(texts)
     assert types._jdf.queryExecution().optimizedPlan().toString().count("bit_and(") == 1
     assert [tuple(r) for r in types.collect()] == [(1, "a", "int"), (2, "b", "string"), (3, "c", "string")]
+
+
+def test_whole_numbers_at_the_limits(spark):
+    columns = {
+        "int": ["2147483647", "-2147483648", "+0000000000000000000007"], "bigint": ["2147483648", "-1"], "low_bigint": ["-2147483649", "1"],
+        "last_bigint": ["9223372036854775807", "-9223372036854775808"], "double": ["9223372036854775808", "1"], "low_double": ["-9223372036854775809", None],
+    }
+    rows = [tuple(x[i] if i < len(x) else "" for x in columns.values()) for i in range(3)]
+    types = column_types(spark.createDataFrame(rows, ", ".join(f"{x} string" for x in columns)))
+    assert {r.col_name: r.data_type for r in types.collect()} == {x: x.split("_")[-1] for x in columns}
+
+
+def test_a_value_is_tested_for_a_whole_number_once(spark):
+    texts = spark.createDataFrame([("3000000000",)], "a string")
+    plan = column_types(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(WHOLE_NUMBER) == 1 and "as int)" not in plan
