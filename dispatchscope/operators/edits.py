matching_addresses: leave vowels and spaces out of the index of near addresses

Symptom: Pairing call and report addresses shuffled ten times as many bytes as the tables hold, and sorting them spilled to disk.
Evidence: An address is indexed under everything that deleting up to two characters leaves of it, so entries grow with the square of its length: 118,072 addresses gave 79 million, and these made up 951 of 1081 MB shuffled.
Fix: Take vowels and spaces out of a text before indexing it. That never adds an edit between two texts, so no pair is lost; pairs that meet are still compared in full.
Effect: at 1 GB of input CPU 1522 -> 1166 s, shuffle 8.65 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 336 -> 470 MB; at 6 GB of input CPU 6805 -> 3998 s, shuffle 36.86 -> 13.86 GB, spill 38.37 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 104 -> 108 s, peak JVM execution memory of a task 1275 -> 523 MB; with hot keys, at 1 GB of input CPU 1543 -> 1079 s, shuffle 8.65 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -2,8 +2,10 @@
 
 Two texts at most two edits apart become equal when up to two characters are deleted from each.
 So each text is indexed under everything that such deletions leave of it, and only
-texts that meet there are compared. A text of n characters has about n * n / 2 entries, so long
-ones are cut in three instead: two edits leave one part as it was, moved by two places at most.
+texts that meet there are compared. A text of n characters has about n * n / 2 entries, so vowels
+and spaces, which tell texts least apart, are left out of the index first: without them, two texts
+are no more edits apart than with them. Long texts are cut in three instead: two edits leave one
+part as it was, moved by two places at most.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from dispatchscope.sources.parquet import saved
 EDITS = 2
 #: Texts up to this length are indexed by deletions.
 LONG = 300
+#: Characters that the index by deletions leaves out.
+LEFT_OUT = "AEIOUaeiou "
 #: An odd number, and the one that undoes a multiplication by it in 64 bits.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK, _BACK_TWICE = (np.uint64(pow(int(_STEP), -n, 1 << 64)) for n in (1, 2))
@@ -44,7 +48,7 @@ def _deletions(text: str) -> np.ndarray:
 
 
 def _by_deletions(texts: DataFrame, text: str, number: str) -> DataFrame:
-    """The ``number`` of each text, once for each of its ``_deletions``, as ``_key``."""
+    """The ``number`` of each text, once for each of its ``_deletions`` without ``LEFT_OUT``, as ``_key``."""
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
@@ -53,7 +57,7 @@ def _by_deletions(texts: DataFrame, text: str, number: str) -> DataFrame:
                 numbers = np.repeat(some.column(1).to_numpy(), [len(x) for x in keys])
                 yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(np.concatenate(keys))], [number, "_key"])
 
-    return texts.select(text, number).mapInArrow(entries, f"{number} long, _key long")
+    return texts.select(F.translate(text, LEFT_OUT, ""), number).mapInArrow(entries, f"{number} long, _key long")
 
 
 def _third(n: Column, i: int) -> tuple[Column, Column]:

@@ -51,3 +51,12 @@ def test_the_index_is_made_in_many_tasks(spark):
     texts = [spark.createDataFrame([("abc",)], f"{c} string") for c in "ab"]
     plan = edits.similar_pairs(*texts, "a", "b")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") == 4
+
+
+def test_vowels_and_spaces_count_as_edits_but_not_in_the_index(spark):
+    left, right = ["10 OAK ST", "E ST", "AE", "", "a e i"], ["10 OK ST", "10 IEK ST", "A ST", "OU", "EE IO", " ", "ae"]
+    texts = [spark.createDataFrame([(x,) for x in side], f"{c} string") for side, c in ((left, "a"), (right, "b"))]
+    got = [tuple(r) for r in edits.similar_pairs(*texts, "a", "b").collect()]
+    assert sorted(got) == sorted((a, b, distance(a, b)) for a in left for b in right if distance(a, b) <= 2)
+    one = spark.createDataFrame([("1 AVENUE", 7)], "a string, n long")
+    assert edits._by_deletions(one, "a", "n").count() == 1 + 3 + 3  # of 1VN: nothing, one or two characters deleted
